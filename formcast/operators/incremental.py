@@ -32,6 +32,42 @@ def initial_state(log_df: DataFrame) -> TrainingState:
     return TrainingState(log, form, training_rows(form))
 
 
+def affected_teams(log: DataFrame, changed: DataFrame) -> DataFrame:
+    """Team names (old and new) of the team rows among changed identities."""
+    ids = changed.select(*IDENTITY)
+    old_versions = log.join(ids, list(IDENTITY), "left_semi")
+    touched = old_versions.unionByName(changed).where(
+        (F.col("position") == "team") & F.col("teamname").isNotNull())
+    return touched.select("teamname").distinct()
+
+
+def apply_changes(log: DataFrame, changed: DataFrame) -> DataFrame:
+    """The log with changed identities replaced by their delivered rows."""
+    return log.join(changed.select(*IDENTITY), list(IDENTITY), "left_anti").unionByName(changed)
+
+
+@dataclass
+class WeeklyState:
+    log: DataFrame        # the current log, one row per identity
+    weekly: DataFrame     # weekly current form of the current log
+
+
+def initial_weekly(log_df: DataFrame) -> WeeklyState:
+    log = log_df.dropDuplicates(list(IDENTITY))
+    return WeeklyState(log, form_ops.weekly_form(form_ops.current_form(log, spec.MODEL_METRICS)))
+
+
+def revise_weekly(state: WeeklyState, delivered: DataFrame) -> tuple[WeeklyState, DataFrame]:
+    """Apply delivered rows and recompute the weekly form of affected teams only."""
+    changed = changed_rows(state.log, delivered).checkpoint(eager=True)
+    affected = affected_teams(state.log, changed).checkpoint(eager=True)
+    log = apply_changes(state.log, changed)
+    team_log = log.join(affected, "teamname", "left_semi")
+    new_weekly = form_ops.weekly_form(form_ops.current_form(team_log, spec.MODEL_METRICS))
+    weekly = state.weekly.join(affected, "teamname", "left_anti").unionByName(new_weekly)
+    return WeeklyState(log, weekly), affected
+
+
 def changed_rows(log: DataFrame, delivered: DataFrame) -> DataFrame:
     """Delivered rows that are new or differ in any column from the stored row."""
     cols = log.columns
@@ -52,13 +88,8 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
     # The delta is small; materializing it once keeps the writes below from
     # recomputing it (checkpoint files go to the shared checkpoint folder).
     changed = changed_rows(state.log, delivered).checkpoint(eager=True)
-    ids = changed.select(*IDENTITY)
-    old_versions = state.log.join(ids, list(IDENTITY), "left_semi")
-    touched = old_versions.unionByName(changed).where(
-        (F.col("position") == "team") & F.col("teamname").isNotNull())
-    affected = touched.select("teamname").distinct().checkpoint(eager=True)
-
-    log = state.log.join(ids, list(IDENTITY), "left_anti").unionByName(changed)
+    affected = affected_teams(state.log, changed).checkpoint(eager=True)
+    log = apply_changes(state.log, changed)
     team_log = log.join(affected, "teamname", "left_semi")
     new_form = form_ops.pregame_form(team_log, spec.MODEL_METRICS).checkpoint(eager=True)
     kept_form = state.form.join(affected, "teamname", "left_anti")

@@ -1,0 +1,42 @@
+"""Versioned tables with commit markers, for jobs that update state batch by batch.
+
+Each version is a folder of tables written whole; a marker written afterwards
+commits it.  Readers and restarts use the last committed version only, so a
+crash between writing and committing leaves the previous state in force, and a
+replayed batch (same id) is recognised and skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formcast.session import list_names, read_marker, write_marker
+
+
+class VersionedTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _version(self, n: int) -> str:
+        return f"{self.root}/v{n:06d}"
+
+    def last(self) -> tuple[int, str] | None:
+        """(version number, tag) of the last commit, or None."""
+        names = [n for n in list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
+        if not names:
+            return None
+        n = max(int(x) for x in names)
+        return n, read_marker(self.spark, f"{self.root}/commits/{n:06d}")
+
+    def read(self, n: int, names) -> dict[str, DataFrame]:
+        return {name: self.spark.read.parquet(f"{self._version(n)}/{name}") for name in names}
+
+    def commit(self, n: int, tables: dict[str, DataFrame], tag: str) -> None:
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{self._version(n)}/{name}")
+        write_marker(self.spark, f"{self.root}/commits/{n:06d}", tag)
+
+    def latest(self, name: str) -> DataFrame:
+        n, _ = self.last()
+        return self.spark.read.parquet(f"{self._version(n)}/{name}")

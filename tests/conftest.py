@@ -23,6 +23,7 @@ def spark():
                .appName("formcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -71,3 +72,39 @@ def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6):
     g, e = rows_of(got, digits), rows_of(expected, digits)
     diffs = [(a, b) for a, b in zip(g, e) if a != b]
     assert not diffs, diffs[:3]
+
+
+
+def make_log(spark, rows):
+    """A small match log from dicts; unspecified metrics are 1.0 and text columns null.
+
+    The rows are made up for the test; they only need the columns the jobs read.
+    """
+    from formcast import spec
+    from pyspark.sql import types as T
+    fields = [T.StructField("gameid", T.StringType()), T.StructField("participantid", T.IntegerType()),
+              T.StructField("league", T.StringType()), T.StructField("side", T.StringType()),
+              T.StructField("position", T.StringType()), T.StructField("teamname", T.StringType()),
+              T.StructField("date", T.StringType()), T.StructField("result", T.IntegerType())]
+    fields += [T.StructField(m, T.DoubleType()) for m in spec.METRICS]
+    schema = T.StructType(fields)
+    full = []
+    for r in rows:
+        row = {"league": "L1", "position": "team", "result": 0}
+        row.update({m: 1.0 for m in spec.METRICS})
+        row.update(r)
+        full.append(tuple(row.get(f.name) for f in fields))
+    return spark.createDataFrame(full, schema)
+
+
+def team_series(team, values, side="Blue", start_day=1, metric="inhibitors", extra=None):
+    """One team's games on consecutive days with one metric set to the given values."""
+    rows = []
+    for i, v in enumerate(values):
+        row = {"gameid": f"{team}-{i:03d}", "participantid": 100 if side == "Blue" else 200,
+               "side": side, "teamname": team,
+               "date": f"2023-01-{start_day + i:02d} 12:00:00", metric: float(v)}
+        if extra and i in extra:
+            row.update(extra[i])
+        rows.append(row)
+    return rows

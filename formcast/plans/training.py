@@ -65,7 +65,10 @@ def build_training_table(spark: SparkSession, folder: str, out: str | None = Non
     extra pass) and saved beside it; a null output cell fails the job.
     """
     out = out or run_folder(spark, "training_table")
-    log_df = read_match_log(spark, folder)
+    # Observations are registered on a session of their own, which keeps the
+    # caller's session free of observation state (MLlib closures capture it).
+    observed = spark.newSession()
+    log_df = read_match_log(observed, folder)
     stages = {name: Observation(name) for name in ("team", "complete", "with_form", "training")}
     team = form_ops.team_rows(log_df).observe(stages["team"], F.count(F.lit(1)).alias("rows"))
     complete = team.where(form_ops.all_present(TRAINING_REQUIRED)) \

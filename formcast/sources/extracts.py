@@ -28,22 +28,21 @@ def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def versions(log_df: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Every delivered version of every identity, once per delivery date.
+    """Every delivered version of every identity; the log's rows carry 0001-01-01.
 
-    The log's rows carry ``extract_date`` = 0001-01-01; repeats within one
-    delivery count once.
+    Repeats within one delivery are exact copies and are not removed here; the
+    consumers below handle them inside their own grouping.
     """
     cols = log_df.columns
     base = log_df.withColumn("extract_date", log_version())
-    delivered = extracts.select(*cols, "extract_date")
-    return base.unionByName(delivered).dropDuplicates([*IDENTITY, "extract_date"])
+    return base.unionByName(extracts.select(*cols, "extract_date"))
 
 
 def upsert(log_df: DataFrame, extracts: DataFrame) -> DataFrame:
     """The log updated by every extract, latest delivery winning; log columns only.
 
-    A grouped max_by keeps each identity's newest version; identities are small
-    groups and partial aggregation runs before the shuffle.
+    A grouped max_by keeps each identity's newest version (exact copies agree);
+    identities are small groups and partial aggregation runs before the shuffle.
     """
     cols = log_df.columns
     every = versions(log_df, extracts)
@@ -55,17 +54,19 @@ def upsert(log_df: DataFrame, extracts: DataFrame) -> DataFrame:
 def change_log(log_df: DataFrame, extracts: DataFrame) -> DataFrame:
     """Classify each delivered row as new, changed or unchanged against the state before it.
 
-    The state before an extract holds, per identity, the newest earlier version;
-    ``lag`` over an identity's versions (a handful of rows) finds it.
+    One shuffle clusters each identity's versions (a handful of rows); inside it,
+    copies within a delivery are dropped and ``lag`` finds the previous version.
     """
     cols = log_df.columns
-    every = versions(log_df, extracts)
+    values = [c for c in cols if c not in IDENTITY]
+    every = versions(log_df, extracts).repartition(*IDENTITY)
+    once = every.withColumn("_copy", F.row_number().over(
+        Window.partitionBy(*IDENTITY, "extract_date").orderBy("extract_date"))).where("_copy = 1")
     w = Window.partitionBy(*IDENTITY).orderBy("extract_date")
-    prev = every.select(*IDENTITY, "extract_date", *[F.col(c) for c in cols if c not in IDENTITY],
-                        F.lag(F.struct(*[c for c in cols if c not in IDENTITY])).over(w).alias("_prev"))
+    prev = once.select(*IDENTITY, "extract_date", *values,
+                       F.lag(F.struct(*values)).over(w).alias("_prev"))
     delivered = prev.where(F.col("extract_date") != log_version())
-    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c))
-               for c in cols if c not in IDENTITY]
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in values]
     changed_cols = F.when(F.col("_prev").isNull(), F.array().cast("array<string>")) \
         .otherwise(F.array_compact(F.array(*differs)))
     change = F.when(F.col("_prev").isNull(), "new") \

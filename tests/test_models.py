@@ -119,3 +119,13 @@ def test_band_reports_have_every_band(spark, sf01_models):
     assert total == model_store.split_training_table(spark, folder).count()
     rf = models.evaluate_random_forest(spark, folder).collect()
     assert len(rf) == 9 and [r for r in rf if r.band == "overall"][0].threshold is None
+
+
+def test_tuning_reports_one_best_size(spark):
+    folder = data_dir("sf0.01")
+    rows = models.tune_forest_size(spark, folder, sizes=(5, 10), folds=3).collect()
+    assert [r.num_trees for r in rows] == [5, 10]
+    assert all(0.0 <= r.mean_accuracy <= 1.0 for r in rows)
+    assert sum(r.best for r in rows) == 1
+    best = max(rows, key=lambda r: (r.mean_accuracy, -r.num_trees))
+    assert best.best

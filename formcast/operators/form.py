@@ -76,6 +76,33 @@ def sequenced_games(log: DataFrame, metrics: Sequence[str], required: Sequence[s
     return numbered.drop("_day")
 
 
+TRAINING_REQUIRED = ("side", spec.LABEL)
+
+
+def training_games(log: DataFrame) -> DataFrame:
+    """Complete team games numbered per team: the rows pre-game form is built on.
+
+    Rows need a team name, side, start time text, result and all 42 metrics.  Keeps
+    gameid, participantid, side, teamname, date, result, seq, games and the 12
+    model metrics.
+    """
+    games = sequenced_games(log, spec.METRICS, required=TRAINING_REQUIRED,
+                            keep=("side", spec.LABEL))
+    return games.select("gameid", F.col("participantid").cast("int").alias("participantid"), "side",
+                        "teamname", "date", F.col(spec.LABEL).cast("int").alias(spec.LABEL),
+                        "seq", "games", *spec.MODEL_METRICS)
+
+
+def pregame_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
+                       block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Pre-game form rows (from a team's tenth game) of numbered team games."""
+    lo, hi = spec.PREGAME_FRAME
+    form = rolling_stats(games, ENTITY, "seq", metrics, (lo, hi), spec.PREGAME_MIN_ROWS, block)
+    return form.select("gameid", "participantid", "side", "teamname", "date",
+                       F.col(spec.LABEL).cast("int").alias(spec.LABEL), "seq",
+                       *spec.form_columns(metrics))
+
+
 def pregame_form(log: DataFrame, metrics: Sequence[str] = spec.METRICS,
                  block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Form over the nine games before each game, from a team's tenth complete game.
@@ -84,13 +111,9 @@ def pregame_form(log: DataFrame, metrics: Sequence[str] = spec.METRICS,
     (whatever subset of statistics is asked for).  One row per kept team game:
     gameid, participantid, side, teamname, result, seq and ``m_mean``/``m_std``.
     """
-    games = sequenced_games(log, spec.METRICS, required=("side", spec.LABEL),
+    games = sequenced_games(log, spec.METRICS, required=TRAINING_REQUIRED,
                             keep=("side", spec.LABEL))
-    lo, hi = spec.PREGAME_FRAME
-    form = rolling_stats(games, ENTITY, "seq", metrics, (lo, hi), spec.PREGAME_MIN_ROWS, block)
-    return form.select("gameid", "participantid", "side", "teamname",
-                       F.col(spec.LABEL).cast("int").alias(spec.LABEL), "seq",
-                       *spec.form_columns(metrics))
+    return pregame_from_games(games, metrics, block).drop("date")
 
 
 def current_form(log: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,

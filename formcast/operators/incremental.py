@@ -22,14 +22,16 @@ from formcast.sources.extracts import IDENTITY
 @dataclass
 class TrainingState:
     log: DataFrame        # the current log, one row per identity
-    form: DataFrame       # team-level pre-game form of the current log
+    games: DataFrame      # complete team games numbered per team (seq)
+    form: DataFrame       # team-level pre-game form of those games
     training: DataFrame   # the training table of the current log
 
 
 def initial_state(log_df: DataFrame) -> TrainingState:
     log = log_df.dropDuplicates(list(IDENTITY))
-    form = form_ops.pregame_form(log, spec.MODEL_METRICS).checkpoint(eager=True)
-    return TrainingState(log, form, training_rows(form))
+    games = form_ops.training_games(log).drop("games").checkpoint(eager=True)
+    form = form_ops.pregame_from_games(games).checkpoint(eager=True)
+    return TrainingState(log, games, form, training_rows(form.drop("date")))
 
 
 def affected_teams(log: DataFrame, changed: DataFrame) -> DataFrame:
@@ -80,23 +82,65 @@ def changed_rows(log: DataFrame, delivered: DataFrame) -> DataFrame:
     return joined.where(F.col("_old").isNull() | ~same).select(*cols)
 
 
+def _game_key(prefix: str = "") -> "F.Column":
+    """A team's game order as one comparable value: start text, game id, participant."""
+    return F.struct(F.col(f"{prefix}date").alias("date"), F.col(f"{prefix}gameid").alias("gameid"),
+                    F.col(f"{prefix}participantid").cast("int").alias("participantid"))
+
+
+def change_points(log: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per affected team, the earliest game key among old and new versions of changed rows."""
+    ids = changed.select(*IDENTITY)
+    old_versions = log.join(ids, list(IDENTITY), "left_semi")
+    touched = old_versions.unionByName(changed).where(
+        (F.col("position") == "team") & F.col("teamname").isNotNull())
+    return touched.groupBy("teamname").agg(F.min(_game_key()).alias("_point"))
+
+
 def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, DataFrame]:
-    """Apply delivered rows (latest wins per identity) and revise form and pairs.
+    """Apply delivered rows (latest wins per identity) and revise numbering, form and pairs.
 
-    Returns the new state and the set of affected team names.
+    A team's games before its earliest changed game keep their numbers and form.
+    Only the tail from that game on is renumbered (continuing from the count of
+    earlier games) and its form recomputed, with the nine games before the tail
+    as context.  Work is proportional to the tails, not to team histories.
+    Returns the new state and the affected team names.
     """
     # The delta is small; materializing it once keeps the writes below from
     # recomputing it (checkpoint files go to the shared checkpoint folder).
     changed = changed_rows(state.log, delivered).checkpoint(eager=True)
-    affected = affected_teams(state.log, changed).checkpoint(eager=True)
+    points = change_points(state.log, changed).checkpoint(eager=True)
     log = apply_changes(state.log, changed)
-    team_log = log.join(affected, "teamname", "left_semi")
-    new_form = form_ops.pregame_form(team_log, spec.MODEL_METRICS).checkpoint(eager=True)
-    kept_form = state.form.join(affected, "teamname", "left_anti")
-    form = kept_form.unionByName(new_form)
-
-    games = state.form.join(affected, "teamname", "left_semi").select("gameid") \
-        .unionByName(new_form.select("gameid")).distinct().checkpoint(eager=True)
-    repaired = training_rows(form.join(games, "gameid", "left_semi"))
-    training = state.training.join(games, "gameid", "left_anti").unionByName(repaired)
-    return TrainingState(log, form, training), affected
+
+    def at_or_after(df: DataFrame) -> "F.Column":
+        return _game_key() >= F.col("_point")
+
+    # Games kept as they are, and the count of each affected team's games before its point.
+    with_point = state.games.join(points, "teamname", "left")
+    stale = F.col("_point").isNotNull() & at_or_after(with_point)
+    kept_games = with_point.where(~stale).drop("_point")
+    base = with_point.where(F.col("_point").isNotNull() & ~stale) \
+        .groupBy("teamname").agg(F.max("seq").alias("_base"))
+    context = with_point.where(F.col("_point").isNotNull() & ~stale).join(base, "teamname") \
+        .where(F.col("seq") > F.col("_base") - (-spec.PREGAME_FRAME[0])).drop("_point", "_base")
+
+    # The tail: the new log's complete rows of each affected team from its point on.
+    team_log = log.join(points, "teamname", "inner").where(at_or_after(log))
+    tail = form_ops.training_games(team_log.drop("_point")).drop("games") \
+        .join(base, "teamname", "left") \
+        .withColumn("seq", F.col("seq") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
+    tail = tail.checkpoint(eager=True)
+
+    games = kept_games.unionByName(tail)
+    window_rows = context.unionByName(tail)
+    tail_form = form_ops.pregame_from_games(window_rows) \
+        .join(tail.select(*IDENTITY), list(IDENTITY), "left_semi").checkpoint(eager=True)
+    form_point = state.form.join(points, "teamname", "left")
+    stale_form = F.col("_point").isNotNull() & at_or_after(form_point)
+    form = form_point.where(~stale_form).drop("_point").unionByName(tail_form)
+
+    affected_games = form_point.where(stale_form).select("gameid") \
+        .unionByName(tail_form.select("gameid")).distinct().checkpoint(eager=True)
+    repaired = training_rows(form.drop("date").join(affected_games, "gameid", "left_semi"))
+    training = state.training.join(affected_games, "gameid", "left_anti").unionByName(repaired)
+    return TrainingState(log, games, form, training), points.select("teamname")

@@ -2,7 +2,7 @@
 
 State lives in a job folder under the shared storage folder:
 
-    v<n>/log, v<n>/form, v<n>/training   the state after commit n
+    v<n>/log, games, form, training      the state after commit n
     commits/<n>                          marker naming the extract date of commit n
 
 Commit 0 is the match log itself.  Each extract is applied in date order: its
@@ -30,15 +30,16 @@ def _version(job: str, n: int) -> str:
     return f"{job}/v{n:05d}"
 
 
+STATE_TABLES = ("log", "games", "form", "training")
+
+
 def _write_state(state: TrainingState, path: str) -> None:
-    state.log.write.mode("overwrite").parquet(f"{path}/log")
-    state.form.write.mode("overwrite").parquet(f"{path}/form")
-    state.training.write.mode("overwrite").parquet(f"{path}/training")
+    for name in STATE_TABLES:
+        getattr(state, name).write.mode("overwrite").parquet(f"{path}/{name}")
 
 
 def _read_state(spark: SparkSession, path: str) -> TrainingState:
-    return TrainingState(spark.read.parquet(f"{path}/log"), spark.read.parquet(f"{path}/form"),
-                         spark.read.parquet(f"{path}/training"))
+    return TrainingState(*[spark.read.parquet(f"{path}/{name}") for name in STATE_TABLES])
 
 
 def last_commit(spark: SparkSession, job: str) -> tuple[int, str] | None:

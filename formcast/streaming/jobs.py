@@ -65,7 +65,7 @@ def _commit_empty_first(versions: VersionedTables, first: dict[str, DataFrame])
 
 # -- training table ---------------------------------------------------------
 
-TRAINING_TABLES = ("log", "form", "training")
+TRAINING_TABLES = ("log", "games", "form", "training")
 
 
 def start_training_rows(spark: SparkSession, stream: DataFrame, job: str,
@@ -73,15 +73,15 @@ def start_training_rows(spark: SparkSession, stream: DataFrame, job: str,
     """Maintain the training table under ``job`` from a stream of log rows."""
     versions = VersionedTables(spark, f"{job}/state")
     init = initial_state(empty_log)
-    _commit_empty_first(versions, {"log": init.log, "form": init.form, "training": init.training})
+    _commit_empty_first(versions, {name: getattr(init, name) for name in TRAINING_TABLES})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         n = _batch_guard(versions, batch_id + 1)
         if n is None:
             return
         t = versions.read(n - 1, TRAINING_TABLES)
-        state, _ = revise(TrainingState(t["log"], t["form"], t["training"]), batch)
-        versions.commit(n, {"log": state.log, "form": state.form, "training": state.training},
+        state, _ = revise(TrainingState(*[t[name] for name in TRAINING_TABLES]), batch)
+        versions.commit(n, {name: getattr(state, name) for name in TRAINING_TABLES},
                         f"batch:{batch_id + 1}")
 
     return _run(stream, job, apply)

@@ -116,6 +116,25 @@ def pregame_form(log: DataFrame, metrics: Sequence[str] = spec.METRICS,
     return pregame_from_games(games, metrics, block).drop("date")
 
 
+def current_games(log: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:
+    """Team games numbered per team for current form: only the listed metrics must be present.
+
+    Keeps gameid, participantid, teamname, date, game_time, week_end, seq and the metrics.
+    """
+    games = sequenced_games(log, metrics, required=(), parsed_time=True)
+    return games.select("gameid", F.col("participantid").cast("int").alias("participantid"),
+                        "teamname", "date", "game_time", "week_end", "seq", *metrics)
+
+
+def current_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
+                       block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Current form rows (from a team's ninth game) of numbered team games."""
+    form = rolling_stats(games, ENTITY, "seq", metrics, spec.CURRENT_FRAME,
+                         spec.CURRENT_MIN_ROWS, block)
+    return form.select("gameid", "participantid", "teamname", "date", "game_time", "week_end",
+                       *spec.form_columns(metrics))
+
+
 def current_form(log: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
                  block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Form over each game and up to nine before it, from a team's ninth game.
@@ -123,11 +142,7 @@ def current_form(log: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
     Only the listed metrics must be present.  One row per kept game: gameid,
     participantid, teamname, game_time, week_end and ``m_mean``/``m_std``.
     """
-    games = sequenced_games(log, metrics, required=(), parsed_time=True)
-    form = rolling_stats(games, ENTITY, "seq", metrics, spec.CURRENT_FRAME,
-                         spec.CURRENT_MIN_ROWS, block)
-    return form.select("gameid", "participantid", "teamname", "game_time", "week_end",
-                       *spec.form_columns(metrics))
+    return current_from_games(current_games(log, metrics), metrics, block).drop("date")
 
 
 def weekly_form(current: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:

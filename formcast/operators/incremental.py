@@ -34,42 +34,11 @@ def initial_state(log_df: DataFrame) -> TrainingState:
     return TrainingState(log, games, form, training_rows(form.drop("date")))
 
 
-def affected_teams(log: DataFrame, changed: DataFrame) -> DataFrame:
-    """Team names (old and new) of the team rows among changed identities."""
-    ids = changed.select(*IDENTITY)
-    old_versions = log.join(ids, list(IDENTITY), "left_semi")
-    touched = old_versions.unionByName(changed).where(
-        (F.col("position") == "team") & F.col("teamname").isNotNull())
-    return touched.select("teamname").distinct()
-
-
 def apply_changes(log: DataFrame, changed: DataFrame) -> DataFrame:
     """The log with changed identities replaced by their delivered rows."""
     return log.join(changed.select(*IDENTITY), list(IDENTITY), "left_anti").unionByName(changed)
 
 
-@dataclass
-class WeeklyState:
-    log: DataFrame        # the current log, one row per identity
-    weekly: DataFrame     # weekly current form of the current log
-
-
-def initial_weekly(log_df: DataFrame) -> WeeklyState:
-    log = log_df.dropDuplicates(list(IDENTITY))
-    return WeeklyState(log, form_ops.weekly_form(form_ops.current_form(log, spec.MODEL_METRICS)))
-
-
-def revise_weekly(state: WeeklyState, delivered: DataFrame) -> tuple[WeeklyState, DataFrame]:
-    """Apply delivered rows and recompute the weekly form of affected teams only."""
-    changed = changed_rows(state.log, delivered).checkpoint(eager=True)
-    affected = affected_teams(state.log, changed).checkpoint(eager=True)
-    log = apply_changes(state.log, changed)
-    team_log = log.join(affected, "teamname", "left_semi")
-    new_weekly = form_ops.weekly_form(form_ops.current_form(team_log, spec.MODEL_METRICS))
-    weekly = state.weekly.join(affected, "teamname", "left_anti").unionByName(new_weekly)
-    return WeeklyState(log, weekly), affected
-
-
 def changed_rows(log: DataFrame, delivered: DataFrame) -> DataFrame:
     """Delivered rows that are new or differ in any column from the stored row."""
     cols = log.columns
@@ -112,31 +81,16 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
     points = change_points(state.log, changed).checkpoint(eager=True)
     log = apply_changes(state.log, changed)
 
-    def at_or_after(df: DataFrame) -> "F.Column":
-        return _game_key() >= F.col("_point")
-
-    # Games kept as they are, and the count of each affected team's games before its point.
-    with_point = state.games.join(points, "teamname", "left")
-    stale = F.col("_point").isNotNull() & at_or_after(with_point)
-    kept_games = with_point.where(~stale).drop("_point")
-    base = with_point.where(F.col("_point").isNotNull() & ~stale) \
-        .groupBy("teamname").agg(F.max("seq").alias("_base"))
-    context = with_point.where(F.col("_point").isNotNull() & ~stale).join(base, "teamname") \
-        .where(F.col("seq") > F.col("_base") - (-spec.PREGAME_FRAME[0])).drop("_point", "_base")
-
-    # The tail: the new log's complete rows of each affected team from its point on.
-    team_log = log.join(points, "teamname", "inner").where(at_or_after(log))
-    tail = form_ops.training_games(team_log.drop("_point")).drop("games") \
-        .join(base, "teamname", "left") \
-        .withColumn("seq", F.col("seq") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-    tail = tail.checkpoint(eager=True)
+    kept_games, context, tail = _tail_update(
+        state.games, points, log, lambda rows: form_ops.training_games(rows).drop("games"),
+        -spec.PREGAME_FRAME[0])
 
     games = kept_games.unionByName(tail)
     window_rows = context.unionByName(tail)
     tail_form = form_ops.pregame_from_games(window_rows) \
         .join(tail.select(*IDENTITY), list(IDENTITY), "left_semi").checkpoint(eager=True)
     form_point = state.form.join(points, "teamname", "left")
-    stale_form = F.col("_point").isNotNull() & at_or_after(form_point)
+    stale_form = F.col("_point").isNotNull() & (_game_key() >= F.col("_point"))
     form = form_point.where(~stale_form).drop("_point").unionByName(tail_form)
 
     affected_games = form_point.where(stale_form).select("gameid") \
@@ -144,3 +98,60 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
     repaired = training_rows(form.drop("date").join(affected_games, "gameid", "left_semi"))
     training = state.training.join(affected_games, "gameid", "left_anti").unionByName(repaired)
     return TrainingState(log, games, form, training), points.select("teamname")
+
+
+@dataclass
+class WeeklyState:
+    log: DataFrame        # the current log, one row per identity
+    games: DataFrame      # team games numbered for current form
+    cform: DataFrame      # current form of those games
+    weekly: DataFrame     # each team's form as of its last game of each week
+
+
+def initial_weekly(log_df: DataFrame) -> WeeklyState:
+    log = log_df.dropDuplicates(list(IDENTITY))
+    games = form_ops.current_games(log).checkpoint(eager=True)
+    cform = form_ops.current_from_games(games).checkpoint(eager=True)
+    return WeeklyState(log, games, cform, form_ops.weekly_form(cform))
+
+
+def _tail_update(stored_games: DataFrame, points: DataFrame, log: DataFrame, number,
+                 reach: int):
+    """Split numbered games at each affected team's change point.
+
+    Returns (kept games, context rows, renumbered tail) where the context is the
+    ``reach`` games just before the point and the tail is the new log's games
+    from the point on, numbered after the kept ones.
+    """
+    with_point = stored_games.join(points, "teamname", "left")
+    affected = F.col("_point").isNotNull()
+    stale = affected & (_game_key() >= F.col("_point"))
+    kept = with_point.where(~stale).drop("_point")
+    before = with_point.where(affected & ~stale)
+    base = before.groupBy("teamname").agg(F.max("seq").alias("_base"))
+    context = before.join(base, "teamname").where(F.col("seq") > F.col("_base") - reach) \
+        .drop("_point", "_base")
+    team_log = log.join(points, "teamname", "inner").where(_game_key() >= F.col("_point"))
+    tail = number(team_log.drop("_point")).join(base, "teamname", "left") \
+        .withColumn("seq", F.col("seq") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
+    return kept, context, tail.checkpoint(eager=True)
+
+
+def revise_weekly(state: WeeklyState, delivered: DataFrame) -> tuple[WeeklyState, DataFrame]:
+    """Apply delivered rows; recompute current form from each change point and the weeks it touches."""
+    changed = changed_rows(state.log, delivered).checkpoint(eager=True)
+    points = change_points(state.log, changed).checkpoint(eager=True)
+    log = apply_changes(state.log, changed)
+    kept, context, tail = _tail_update(state.games, points, log, form_ops.current_games,
+                                       -spec.CURRENT_FRAME[0])
+    games = kept.unionByName(tail)
+    tail_form = form_ops.current_from_games(context.unionByName(tail)) \
+        .join(tail.select(*IDENTITY), list(IDENTITY), "left_semi").checkpoint(eager=True)
+    with_point = state.cform.join(points, "teamname", "left")
+    stale = F.col("_point").isNotNull() & (_game_key() >= F.col("_point"))
+    cform = with_point.where(~stale).drop("_point").unionByName(tail_form)
+    weeks = with_point.where(stale).select("teamname", "week_end") \
+        .unionByName(tail_form.select("teamname", "week_end")).distinct().checkpoint(eager=True)
+    redone = form_ops.weekly_form(cform.join(weeks, ["teamname", "week_end"], "left_semi"))
+    weekly = state.weekly.join(weeks, ["teamname", "week_end"], "left_anti").unionByName(redone)
+    return WeeklyState(log, games, cform, weekly), points.select("teamname")

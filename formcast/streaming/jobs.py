@@ -99,7 +99,7 @@ def streaming_training_rows(spark: SparkSession, folder: str, job: str | None =
 
 # -- weekly form ------------------------------------------------------------
 
-WEEKLY_TABLES = ("log", "weekly")
+WEEKLY_TABLES = ("log", "games", "cform", "weekly")
 
 
 def start_weekly_form(spark: SparkSession, stream: DataFrame, job: str, empty_log: DataFrame,
@@ -108,7 +108,7 @@ def start_weekly_form(spark: SparkSession, stream: DataFrame, job: str, empty_lo
     """Maintain weekly team form under ``job``; ``on_revised`` may add derived tables."""
     versions = VersionedTables(spark, f"{job}/state")
     init = initial_weekly(empty_log)
-    first = {"log": init.log, "weekly": init.weekly}
+    first = {name: getattr(init, name) for name in WEEKLY_TABLES}
     if on_revised:
         first.update(on_revised(init, None, 0))
     _commit_empty_first(versions, first)
@@ -119,8 +119,8 @@ def start_weekly_form(spark: SparkSession, stream: DataFrame, job: str, empty_lo
             return
         names = list(WEEKLY_TABLES) + ([k for k in first if k not in WEEKLY_TABLES])
         t = versions.read(n - 1, names)
-        state, affected = revise_weekly(WeeklyState(t["log"], t["weekly"]), batch)
-        tables = {"log": state.log, "weekly": state.weekly}
+        state, affected = revise_weekly(WeeklyState(*[t[name] for name in WEEKLY_TABLES]), batch)
+        tables = {name: getattr(state, name) for name in WEEKLY_TABLES}
         if on_revised:
             tables.update(on_revised(state, affected, n, previous=t))
         versions.commit(n, tables, f"batch:{batch_id + 1}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from formcast.operators.incremental import initial_state, revise
+from formcast.operators.incremental import initial_state, initial_weekly, revise, revise_weekly
 from formcast.operators.pairing import training_rows
 from formcast.operators import form as form_ops
 from tests.conftest import make_log
@@ -70,3 +70,20 @@ def test_an_incomplete_row_becoming_complete(spark):
     direct = training_rows(form_ops.pregame_form(make_log(spark, rows), ("inhibitors",) + tuple(
         m for m in form_ops.spec.MODEL_METRICS if m != "inhibitors")))
     assert revised.training.count() == direct.count()
+
+
+def test_weekly_corrections_match_a_rebuild(spark):
+    rows = _season(["A", "B", "C", "D"], 40)
+    late = [r for r in rows if r["gameid"].startswith("G030")]
+    log_rows = [r for r in rows if not r["gameid"].startswith("G030")]
+    state = initial_weekly(make_log(spark, log_rows))
+    moved = dict(log_rows[100], date="2023-02-20 23:00:00")        # leaves its week for a later one
+    fixed = dict(log_rows[20], gspd=-5.0)
+    delivered = make_log(spark, late + [moved, fixed])
+    revised, _ = revise_weekly(state, delivered)
+    merged = {(r["gameid"], r["participantid"]): r for r in log_rows}
+    for r in late + [moved, fixed]:
+        merged[(r["gameid"], r["participantid"])] = r
+    rebuilt = initial_weekly(make_log(spark, list(merged.values())))
+    assert _rows(revised.weekly, "teamname") == _rows(rebuilt.weekly, "teamname")
+    assert _rows(revised.cform, "gameid") == _rows(rebuilt.cform, "gameid")

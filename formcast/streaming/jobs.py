@@ -168,40 +168,62 @@ def streaming_win_probability(spark: SparkSession, folder: str, job: str | None
 
 # -- score bands --------------------------------------------------------------
 
-def merge_latest_scores(held: DataFrame, batch: DataFrame) -> DataFrame:
+SCORE_COLUMNS = ["score_id", "gameid", "model", "p_blue", "scored_at"]
+
+
+def latest_of(rows: DataFrame) -> DataFrame:
     """Latest non-null score per (gameid, model): later scored_at wins, ties to larger id."""
-    rows = held.unionByName(batch.where(F.col("p_blue").isNotNull())
-                            .select("score_id", "gameid", "model", "p_blue", "scored_at"))
-    picked = rows.groupBy("gameid", "model").agg(
+    picked = rows.where(F.col("p_blue").isNotNull()).groupBy("gameid", "model").agg(
         F.max_by(F.struct("score_id", "p_blue", "scored_at"), F.struct("scored_at", "score_id"))
         .alias("_s"))
     return picked.select("_s.score_id", "gameid", "model", "_s.p_blue", "_s.scored_at")
 
 
+def band_counts(held: DataFrame, results: DataFrame) -> DataFrame:
+    """(model, direction, threshold, games, correct) of held scores with a known result."""
+    scored = held.join(results, "gameid")
+    return band_ops.confidence_bands(scored, p="p_blue", group_cols=["model"]).drop("accuracy_pct")
+
+
 def start_score_bands(spark: SparkSession, stream: DataFrame, job: str, log_df: DataFrame,
                       empty_scores: DataFrame) -> StreamingQuery:
+    """Maintain band counts: each batch subtracts the scores it replaces and adds the new ones.
+
+    Band counts are sums, so a batch costs work in proportion to the keys it
+    touches; the held latest scores are kept to know what a new score replaces.
+    """
     versions = VersionedTables(spark, f"{job}/state")
     results = blue_results(log_df).checkpoint(eager=True)
-    held0 = empty_scores.select("score_id", "gameid", "model", "p_blue", "scored_at")
-
-    def bands_of(held: DataFrame) -> DataFrame:
-        scored = held.join(results, "gameid").withColumn(
-            "prediction", (F.col("p_blue") > 0.5).cast("int"))
-        return band_ops.confidence_bands(scored, p="p_blue", group_cols=["model"])
-
-    _commit_empty_first(versions, {"held": held0, "bands": bands_of(held0)})
+    held0 = empty_scores.select(*SCORE_COLUMNS)
+    keys = ["model", "direction", "threshold"]
+    _commit_empty_first(versions, {"held": held0, "counts": band_counts(held0, results)})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         n = _batch_guard(versions, batch_id + 1)
         if n is None:
             return
-        held = merge_latest_scores(versions.read(n - 1, ["held"])["held"], batch) \
-            .checkpoint(eager=True)
-        versions.commit(n, {"held": held, "bands": bands_of(held)}, f"batch:{batch_id + 1}")
+        prior = versions.read(n - 1, ["held", "counts"])
+        held, counts = prior["held"], prior["counts"]
+        incoming = latest_of(batch.select(*SCORE_COLUMNS))
+        touched = incoming.select("gameid", "model")
+        old = held.join(touched, ["gameid", "model"], "left_semi")
+        new = latest_of(old.unionByName(incoming)).checkpoint(eager=True)
+        removed = band_counts(old, results).select(
+            *keys, (-F.col("games")).alias("games"), (-F.col("correct")).alias("correct"))
+        added = band_counts(new, results)
+        merged = counts.unionByName(removed).unionByName(added).groupBy(*keys).agg(
+            F.sum("games").cast("long").alias("games"), F.sum("correct").cast("long").alias("correct"))
+        held_next = held.join(touched, ["gameid", "model"], "left_anti").unionByName(new)
+        versions.commit(n, {"held": held_next, "counts": merged}, f"batch:{batch_id + 1}")
 
     return _run(stream, job, apply)
 
 
+def bands_from_counts(counts: DataFrame) -> DataFrame:
+    from formcast.functions.percent import floor_share_percent
+    return counts.withColumn("accuracy_pct", floor_share_percent("correct", "games"))
+
+
 def streaming_score_bands(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Each model's confidence bands, maintained as scores stream in."""
     job = job or run_folder(spark, "streaming_score_bands")
@@ -211,4 +233,4 @@ def streaming_score_bands(spark: SparkSession, folder: str, job: str | None = No
     query = start_score_bands(spark, stream, job, read_match_log(spark, folder),
                               spark.createDataFrame([], scores_schema))
     query.awaitTermination()
-    return VersionedTables(spark, f"{job}/state").latest("bands")
+    return bands_from_counts(VersionedTables(spark, f"{job}/state").latest("counts"))

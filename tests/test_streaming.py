@@ -11,10 +11,10 @@ from formcast.streaming.versioned import VersionedTables
 from tests.conftest import assert_same_rows, data_dir
 
 
-def _split_files(spark, folder, table, target, buckets):
+def _split_files(spark, folder, table, target, buckets, key="gameid"):
     """Write a table as several files so that a stream reads it in batches."""
     df = spark.read.parquet(f"{folder}/{table}.parquet")
-    staged = df.withColumn("_b", F.abs(F.xxhash64("gameid")) % buckets)
+    staged = df.withColumn("_b", F.abs(F.xxhash64(key)) % buckets)
     for b in range(buckets):
         part = os.path.join(target, f"_part{b}")
         staged.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(part)
@@ -61,6 +61,19 @@ def test_score_band_stream(spark):
     assert_same_rows(jobs.streaming_score_bands(spark, folder), scores.CONFIDENCE_BANDS_SQL, folder)
 
 
+def test_score_bands_over_many_batches_with_rescoring(spark, tmp_path):
+    folder = data_dir("odd")
+    # Split by score, so re-scores of a game arrive in different batches, in any order.
+    schema = _split_files(spark, folder, "game_scores", str(tmp_path / "src"), 4, key="score_id")
+    job = str(tmp_path / "job")
+    stream = jobs.table_stream(spark, str(tmp_path / "src"), schema, files_per_batch=1)
+    jobs.start_score_bands(spark, stream, job, spark.read.parquet(f"{folder}/match_log.parquet"),
+                           spark.createDataFrame([], schema)).awaitTermination()
+    got = jobs.bands_from_counts(VersionedTables(spark, f"{job}/state").latest("counts"))
+    assert_same_rows(got.select("model", "direction", "threshold", "games", "correct", "accuracy_pct"),
+                     scores.CONFIDENCE_BANDS_SQL, folder)
+
+
 def test_resume_after_a_stop(spark, tmp_path):
     folder = data_dir("sf0.01")
     job = str(tmp_path / "resume")

@@ -101,25 +101,26 @@ def loss_curve(spark: SparkSession, folder: str) -> DataFrame:
 def early_stop_of(curve: DataFrame, patience: int = spec.EARLY_STOP_PATIENCE) -> DataFrame:
     """best_step, best_val_loss and stop_step of a (step, val_loss) curve.
 
-    The curve has at most one row per optimization step (100 at most), so it is
-    ordered in a single window.
+    A step improves when its loss is below every earlier one.  Up to any step, the
+    running minimum is the best loss and the running last improving step is the
+    best step, so the row at the stop step carries both.  The curve has at most
+    one row per optimization step (100 at most), so it is ordered in one window.
     """
     ordered = Window.orderBy("step")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(F.lit(1))
     marked = curve.select("step", "val_loss").withColumn(
         "improves", F.coalesce(F.col("val_loss") < F.min("val_loss").over(earlier), F.lit(True)))
-    marked = marked.withColumn("last_improving",
-                               F.max(F.when(F.col("improves"), F.col("step"))).over(upto))
-    stops = marked.agg(
-        F.min(F.when(F.col("step") - F.col("last_improving") == patience, F.col("step"))).alias("_stop"),
-        F.max("step").alias("_last"))
-    stop = stops.select(F.coalesce("_stop", "_last").cast("int").alias("stop_step"))
-    best = marked.join(stop, marked["step"] <= stop["stop_step"]) \
-        .where(F.col("improves")).agg(F.max_by(F.struct("step", "val_loss"), "step").alias("_b"),
-                               F.first("stop_step").alias("stop_step"))
-    return best.select(F.col("_b.step").cast("int").alias("best_step"),
-                       F.col("_b.val_loss").alias("best_val_loss"), "stop_step")
+    marked = marked.withColumn("best_step",
+                               F.max(F.when(F.col("improves"), F.col("step"))).over(upto)) \
+        .withColumn("best_val_loss", F.min("val_loss").over(upto))
+    waited = F.col("step") - F.col("best_step") == patience
+    marked = marked.withColumn("stop_step", F.coalesce(
+        F.min(F.when(waited, F.col("step"))).over(whole), F.max("step").over(whole)))
+    return marked.where(F.col("step") == F.col("stop_step")).select(
+        F.col("best_step").cast("int").alias("best_step"), "best_val_loss",
+        F.col("stop_step").cast("int").alias("stop_step"))
 
 
 def early_stop_step(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,14 +104,15 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     distinct = keyed.dropDuplicates(["gameid", "participantid"])
     complete = form_ops.team_rows(log_df).where(form_ops.all_present(TRAINING_REQUIRED)) \
         .select("gameid", "participantid").dropDuplicates()
-    pregame = form_ops.pregame_form(log_df, spec.MODEL_METRICS[:1])
+    # One form plan feeds both counts, so its shuffles are planned once and reused.
+    pregame = form_ops.pregame_form(log_df, spec.MODEL_METRICS)
     counted = [
         ("raw", keyed),
         ("distinct", distinct),
         ("team", distinct.where(F.col("position") == "team")),
         ("complete", complete),
         ("with_form", pregame),
-        ("training", training_table(log_df)),
+        ("training", training_rows(pregame)),
     ]
     rows = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
             for stage, df in counted]

@@ -129,3 +129,12 @@ def test_tuning_reports_one_best_size(spark):
     assert sum(r.best for r in rows) == 1
     best = max(rows, key=lambda r: (r.mean_accuracy, -r.num_trees))
     assert best.best
+
+
+def test_refitting_gives_the_same_scores(spark, sf01_models):
+    folder = sf01_models[0]
+    again = {r.gameid: r.p_blue for r in models.train_linear_model(spark, folder).collect()}
+    first = {r.gameid: r.p_blue for r in sf01_models[1]}
+    assert again == first
+    forest = {r.gameid: r.p_blue for r in models.train_random_forest(spark, folder).collect()}
+    assert forest == {r.gameid: r.p_blue for r in sf01_models[2]}

@@ -40,10 +40,15 @@ def apply_changes(log: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def changed_rows(log: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Delivered rows that are new or differ in any column from the stored row."""
+    """Delivered rows that are new or differ in any column from the stored row.
+
+    The stored log is first cut to the delivered identities with a semi-join
+    (the delivery is the small side), so only the delta is shuffled.
+    """
     cols = log.columns
     incoming = delivered.select(*cols).dropDuplicates(list(IDENTITY))
-    stored = log.select(*IDENTITY, F.struct(*[F.col(c) for c in cols]).alias("_old"))
+    matched = log.join(incoming.select(*IDENTITY), list(IDENTITY), "left_semi")
+    stored = matched.select(*IDENTITY, F.struct(*[F.col(c) for c in cols]).alias("_old"))
     joined = incoming.join(stored, list(IDENTITY), "left")
     same = F.lit(True)
     for c in cols:

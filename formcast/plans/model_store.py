@@ -2,7 +2,7 @@
 
 Fitted artifacts are kept per input folder under the shared storage folder:
 
-    models/<key>/training_table/          gameid, result, 48 features, split
+    models/v<format>/<key>/training_table/  gameid, result, 48 features, split
     models/<key>/linear/<version>/        standardizer, coefficients, loss history
     models/<key>/forest/<version>/        standardizer, MLlib pipeline
     models/<key>/<kind>/LATEST            the committed version of each kind
@@ -30,8 +30,12 @@ from formcast.session import data_key, path_exists, read_marker, workspace, writ
 from formcast.sources.match_log import read_match_log
 
 
+# Bumped whenever stored artifacts change meaning, so older stores are never read.
+STORE_FORMAT = "2"
+
+
 def store_home(spark: SparkSession, folder: str) -> str:
-    return workspace(spark, "models", data_key(folder))
+    return workspace(spark, "models", f"v{STORE_FORMAT}", data_key(folder))
 
 
 def split_training_table(spark: SparkSession, folder: str) -> DataFrame:

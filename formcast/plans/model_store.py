@@ -2,10 +2,10 @@
 
 Fitted artifacts are kept per input folder under the shared storage folder:
 
-    models/v<format>/<key>/training_table/  gameid, result, 48 features, split
-    models/<key>/linear/<version>/        standardizer, coefficients, loss history
-    models/<key>/forest/<version>/        standardizer, MLlib pipeline
-    models/<key>/<kind>/LATEST            the committed version of each kind
+    models/v<format>/<key>/training_table/     gameid, result, 48 features, split
+    models/v<format>/<key>/linear/<version>/   standardizer, coefficients, loss history
+    models/v<format>/<key>/forest/<version>/   standardizer, MLlib pipeline
+    models/v<format>/<key>/<kind>/LATEST       the committed version of each kind
 
 A version is written whole before LATEST names it, so a reader never sees a
 half-written model.  Training jobs always fit and commit a new version; scoring

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formcast import spec
 from formcast.operators import collinearity as col_ops
 from formcast.operators import form as form_ops
-from formcast.plans.sql_text import listing, not_null, rolling
+from formcast.plans.sql_text import not_null, rolling
 from formcast.sources.match_log import read_match_log
 
 FORM_COLUMNS = spec.form_columns(spec.METRICS)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast import spec
 from formcast.functions.percent import truncated_percent, zone
 from formcast.functions.time import week_label
 from formcast.operators import form as form_ops
@@ -148,7 +147,7 @@ def rematch_forecast(spark: SparkSession, folder: str) -> DataFrame:
         "rf_blue_pct", "rf_red_pct")
 
 
-_REPORT_KEYS_SQL = "blue, red"
+# Reference SQL (DuckDB): each pair's latest meeting.
 LATEST_MEETINGS_SQL = """
 WITH t AS (SELECT DISTINCT gameid, participantid, side, teamname, date FROM match_log WHERE position = 'team'),
 g AS (

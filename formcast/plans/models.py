@@ -204,7 +204,7 @@ def tune_forest_size(spark: SparkSession, folder: str, sizes=spec.FOREST_SIZES,
                                                   predictionCol="forest_prediction",
                                                   metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=2, seed=spec.FOREST_SEED)
+                        numFolds=folds, foldCol="fold", parallelism=4, seed=spec.FOREST_SEED)
     fitted = cv.fit(train)
     rows = [(int(pm[forest.numTrees]), float(acc)) for pm, acc in zip(grid, fitted.avgMetrics)]
     best = max(rows, key=lambda r: (r[1], -r[0]))[0]

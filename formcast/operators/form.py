@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from formcast import spec
 from formcast.functions.time import parse_game_time, week_end
-from formcast.operators.sequence import (DEFAULT_BLOCK_ROWS, distinct_within, number_within,
-                                         rolling_stats)
+from formcast.operators.sequence import distinct_within, number_within, rolling_stats
 
 ENTITY = "teamname"
 GAME_ORDER = ("date", "gameid", "participantid")
@@ -94,7 +93,7 @@ def training_games(log: DataFrame) -> DataFrame:
 
 
 def pregame_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
-                       block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       block: int | None = None) -> DataFrame:
     """Pre-game form rows (from a team's tenth game) of numbered team games."""
     lo, hi = spec.PREGAME_FRAME
     form = rolling_stats(games, ENTITY, "seq", metrics, (lo, hi), spec.PREGAME_MIN_ROWS, block)
@@ -104,7 +103,7 @@ def pregame_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_MET
 
 
 def pregame_form(log: DataFrame, metrics: Sequence[str] = spec.METRICS,
-                 block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block: int | None = None) -> DataFrame:
     """Form over the nine games before each game, from a team's tenth complete game.
 
     Rows must hold a team name, side, start time text, result and all 42 metrics
@@ -127,7 +126,7 @@ def current_games(log: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -
 
 
 def current_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
-                       block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       block: int | None = None) -> DataFrame:
     """Current form rows (from a team's ninth game) of numbered team games."""
     form = rolling_stats(games, ENTITY, "seq", metrics, spec.CURRENT_FRAME,
                          spec.CURRENT_MIN_ROWS, block)
@@ -136,7 +135,7 @@ def current_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_MET
 
 
 def current_form(log: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
-                 block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block: int | None = None) -> DataFrame:
     """Form over each game and up to nine before it, from a team's ninth game.
 
     Only the listed metrics must be present.  One row per kept game: gameid,

@@ -19,8 +19,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one entity that one window task handles at most (plus the halo).
+# Rows of one entity that one window task handles at most (plus the halo).  A
+# session can override it with the setting below.
 DEFAULT_BLOCK_ROWS = 50_000
+BLOCK_ROWS_SETTING = "formcast.form.blockRows"
+
+
+def block_rows(df: DataFrame, block: int | None = None) -> int:
+    """The block size: an explicit value, else the session setting, else the default."""
+    if block:
+        return int(block)
+    configured = df.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
+    return int(configured) if configured else DEFAULT_BLOCK_ROWS
 
 
 def distinct_within(df: DataFrame, cluster: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -60,7 +70,7 @@ def number_within(df: DataFrame, entity: str, order: Sequence[Column | str], chu
 
 def rolling_stats(df: DataFrame, entity: str, seq: str, metrics: Sequence[str],
                   frame: tuple[int, int], min_rows: int,
-                  block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block: int | None = None) -> DataFrame:
     """Mean and sample deviation of each metric over a frame of rows per entity.
 
     ``frame`` is (first, last) as row offsets from the current row, e.g. (-9, -1)
@@ -69,6 +79,7 @@ def rolling_stats(df: DataFrame, entity: str, seq: str, metrics: Sequence[str],
     """
     lo, hi = frame
     halo = max(0, -lo)
+    block = block_rows(df, block)
     if block <= halo:
         raise ValueError("block must be larger than the frame's reach")
     position = (F.col(seq) - 1) % block

@@ -85,3 +85,13 @@ def test_hot_team_blocks_match_one_window(spark):
         assert a.gameid == b.gameid and a.seq == b.seq
         assert math.isclose(a.inhibitors_mean, b.inhibitors_mean, abs_tol=1e-12)
         assert math.isclose(a.inhibitors_std, b.inhibitors_std, abs_tol=1e-12)
+
+
+def test_block_size_from_the_session(spark):
+    log = make_log(spark, team_series("A", ONE_TO_TWELVE))
+    spark.conf.set("formcast.form.blockRows", "10")
+    try:
+        small = form_ops.pregame_form(log, ["inhibitors"]).orderBy("seq").collect()
+    finally:
+        spark.conf.unset("formcast.form.blockRows")
+    assert [r.inhibitors_mean for r in small] == [5.0, 6.0, 7.0]

@@ -51,3 +51,30 @@ def test_each_request_status(spark, tmp_path):
     assert got[4] == ("unknown_team", 0)
     assert got[5] == ("no_shared_week", 0)
     assert got[6] == ("unknown_team", 0)       # names are compared exactly as stored
+
+
+def test_latest_score_rules(spark):
+    import datetime as dt
+    from formcast.plans.scores import latest_game_scores_of
+    log = make_log(spark, [
+        {"gameid": "G1", "participantid": 100, "side": "Blue", "teamname": "A", "result": 1,
+         "date": "2023-01-01 10:00:00"},
+        {"gameid": "G1", "participantid": 200, "side": "Red", "teamname": "B", "result": 0,
+         "date": "2023-01-01 10:00:00"},
+        {"gameid": "G2", "participantid": 200, "side": "Red", "teamname": "B", "result": 1,
+         "date": "2023-01-02 10:00:00"}])
+    t = dt.datetime(2023, 1, 1, 8, 0)
+    # Made-up scores: a re-score, a later null, a tie broken by id, a game without a Blue row,
+    # and a game that is in no log.
+    scores = spark.createDataFrame([
+        (1, "G1", "sequential", 0.40, t),
+        (2, "G1", "sequential", 0.70, t + dt.timedelta(hours=1)),
+        (3, "G1", "sequential", None, t + dt.timedelta(hours=2)),
+        (4, "G1", "random_forest", 0.20, t),
+        (5, "G1", "random_forest", 0.60, t),
+        (6, "G2", "sequential", 0.90, t),
+        (7, "G9", "sequential", 0.90, t)],
+        "score_id long, gameid string, model string, p_blue double, scored_at timestamp_ntz")
+    got = {(r.gameid, r.model): (r.score_id, r.result, r.prediction)
+           for r in latest_game_scores_of(scores, log).collect()}
+    assert got == {("G1", "sequential"): (2, 1, 1), ("G1", "random_forest"): (5, 1, 1)}

@@ -191,10 +191,9 @@ def evaluate_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 def tune_forest_size(spark: SparkSession, folder: str, sizes=spec.FOREST_SIZES,
                      folds: int = 5) -> DataFrame:
     """Five-fold cross-validated accuracy of forests of each size, and the best size."""
-    table = store.split_training_table(spark, folder).where(F.col("split") == "train")
-    scaling = std_ops.standardizer_values(store.fit_standardizer_on(
-        store.split_training_table(spark, folder)))
-    train = std_ops.apply_standardizer(table, scaling)
+    table = store.split_training_table(spark, folder)
+    scaling = std_ops.standardizer_values(store.fit_standardizer_on(table))
+    train = std_ops.apply_standardizer(table.where(F.col("split") == "train"), scaling)
     train = with_folds(train, k=folds).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double"))
     train = train.checkpoint(eager=True)
     pipeline = forest_ops.forest_pipeline()

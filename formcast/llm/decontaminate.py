@@ -183,5 +183,6 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_c
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
         index = Shared(docs.sparkSession, ItemIndex(sorted(map(tuple, rows), key=repr)))
 
-        found.append(F.arrow_udf(searcher(index), kind)(F.col(text_col)))
+        # Not deterministic, as far as the optimizer knows: else a later filter searches each text twice.
+        found.append(F.arrow_udf(searcher(index), kind).asNondeterministic()(F.col(text_col)))
     return docs.withColumn("leaks", F.concat(*found))

@@ -6,7 +6,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import count
 from unicodedata import category
@@ -35,7 +35,7 @@ def latin_words() -> re.Pattern:
 
 
 LATIN_WORDS = latin_words()
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Longer words are encoded each time.
 LONG_WORD = 40
 #: In place of a symbol that was merged into the one before it.
@@ -64,12 +64,13 @@ def byte_signs() -> dict[str, int]:
 class KnownWords(dict):
     """Packed token ids by word, worked out when first asked for; at most ``CACHED_WORDS`` are kept."""
 
-    def __init__(self, merged: Callable[[bytes], list[int]]) -> None:
+    def __init__(self, single: dict[int, int], merges: dict[tuple[int, int], tuple[int, int]]) -> None:
+        """From the ids of single bytes, and the rank and resulting id of each pair of ids that merges."""
         super().__init__()
-        self.merged = merged
+        self.single, self.merges = single, merges
 
     def __reduce__(self) -> tuple:
-        return KnownWords, (self.merged,)
+        return KnownWords, (self.single, self.merges)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -80,24 +81,6 @@ class KnownWords(dict):
             self[word] = packed
         return packed
 
-
-class BytePairs:
-    """A vocabulary with its merges."""
-
-    def __init__(self, text: str) -> None:
-        """From the JSON text of a tokenizer file with byte-level splitting."""
-        spec, signs = json.loads(text), byte_signs()
-        vocab = spec["model"]["vocab"]
-        self.words = {token: bytes(signs[c] for c in word) for word, token in vocab.items()}
-        self.single = {word[0]: token for token, word in self.words.items() if len(word) == 1}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.words |= {token: word.encode() for word, token in self.added.items()}
-        longest_first = sorted(self.added, key=len, reverse=True)
-        self.marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
-        self.known = KnownWords(self.merged)
-
     def merged(self, word: bytes) -> list[int]:
         """Token ids of a word: the pair of lowest rank merges first, of equal ranks the leftmost.
 
@@ -125,6 +108,24 @@ class BytePairs:
                 heappush(queue, (*merge, left, pair))
         return [token for token in ids if token != GONE]
 
+
+class BytePairs:
+    """A vocabulary with its merges."""
+
+    def __init__(self, text: str) -> None:
+        """From the JSON text of a tokenizer file with byte-level splitting."""
+        spec, signs = json.loads(text), byte_signs()
+        vocab = spec["model"]["vocab"]
+        self.words = {token: bytes(signs[c] for c in word) for word, token in vocab.items()}
+        single = {word[0]: token for token, word in self.words.items() if len(word) == 1}
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
+        merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self.words |= {token: word.encode() for word, token in self.added.items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+        self.known = KnownWords(single, merges)
+
     def encode(self, text: str | None) -> bytes:
         """The token ids of a whole text as little-endian unsigned 32-bit integers.
 

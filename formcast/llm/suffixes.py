@@ -20,7 +20,7 @@ from formcast.llm.spans import merged, referred, without_spans
 from formcast.llm.storage import stored
 
 ANCHOR_BYTES = 64
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 #: Documents are read in blocks of so many strings; a place within a block takes the lower bits of a hash.
 BLOCK_STRINGS, PLACE_BITS = 1 << 19, 20
 #: More different stretches than this with one anchor are compared string by string over all tasks.
@@ -38,10 +38,10 @@ def window_hashes(raw: np.ndarray, length: int) -> np.ndarray:
     while done < length:
         if length & size:
             own = parts[done:done + len(raw) - length + 1]
-            total = own.copy() if total is None else (total ^ total >> np.uint64(29)) * MIXERS[level] + own
+            total = own.copy() if total is None else total * MIXERS[level] + own
             done += size
         if done < length:
-            parts = (parts[:-size] ^ parts[:-size] >> np.uint64(31)) * MIXERS[level + 1] + parts[size:]
+            parts = parts[:-size] * MIXERS[level + 1] + parts[size:]
             size, level = 2 * size, level + 1
     return (total ^ total >> np.uint64(32)) * MIXERS[0]
 

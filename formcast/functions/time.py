@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exactly 'yyyy-MM-dd HH:mm:ss': four-digit year, two-digit fields.
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Exactly 'yyyy-MM-dd HH:mm:ss': four-digit year, two-digit fields, no leap second.
+_DATE_TEXT = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def parse_game_time(col: Column | str) -> Column:

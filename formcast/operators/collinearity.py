@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """Pearson correlations of the columns over all rows; NaN where a column is constant."""
+    """Pearson correlations of the columns over all rows; NaN where a column is constant.
+
+    A null or NaN is an error: leaving such rows out would change every correlation.
+    """
     cols = list(columns)
     # The statistics take several passes (column stats, covariance, spread), so the
     # input is materialized once instead of recomputing its lineage each time.
     numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
-    vectors = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="skip").transform(numeric)
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="error").transform(numeric)
     matrix = Correlation.corr(vectors, "_v", "pearson").first()[0]
     out = matrix.toArray()
     stds = numeric.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()

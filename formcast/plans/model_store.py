@@ -26,7 +26,7 @@ from formcast.operators import linear as linear_ops
 from formcast.operators import standardizer as std_ops
 from formcast.operators.split import with_split
 from formcast.plans.training import training_table
-from formcast.session import data_key, path_exists, read_marker, workspace, write_marker
+from formcast.session import data_key, read_marker, run_folder, workspace, write_marker
 from formcast.sources.match_log import read_match_log
 
 
@@ -39,11 +39,9 @@ def store_home(spark: SparkSession, folder: str) -> str:
 
 
 def split_training_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table with its split column, computed once per input folder."""
-    path = f"{store_home(spark, folder)}/training_table"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        table = with_split(training_table(read_match_log(spark, folder)))
-        table.write.mode("overwrite").parquet(path)
+    """The training table of the log as it is now, with its split column; written once per call."""
+    path = run_folder(spark, "split_training_table")
+    with_split(training_table(read_match_log(spark, folder))).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -25,21 +25,24 @@ from formcast.plans.forecast import series_of
 from formcast.plans.scores import blue_results
 from formcast.session import run_folder
 from formcast.sources.match_log import read_match_log
-from formcast.sources.tables import read_table
+from formcast.sources.tables import read_table, table_path
 from formcast.streaming.versioned import VersionedTables
 
 
-def table_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None,
-                 pattern: str | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files under ``source``."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(source)
 
 
+def stored_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """A streaming read of one stored table, be it a single file or a folder of part files."""
+    # A stream takes a folder or a pattern, not a file; this pattern matches the table's path only.
+    return table_stream(spark, table_path(folder, name)[:-1] + "[t]", schema)
+
+
 def _run(stream: DataFrame, job: str, apply: Callable[[DataFrame, int], None],
          available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{job}/checkpoint")
@@ -91,7 +94,7 @@ def streaming_training_rows(spark: SparkSession, folder: str, job: str | None =
     """The training table maintained by a stream over the match log's files."""
     job = job or run_folder(spark, "streaming_training_rows")
     log_schema = read_match_log(spark, folder).schema
-    stream = table_stream(spark, folder, log_schema, files_per_batch=1, pattern="match_log.parquet")
+    stream = stored_table_stream(spark, folder, "match_log", log_schema)
     empty = spark.createDataFrame([], log_schema)
     start_training_rows(spark, stream, job, empty).awaitTermination()
     return VersionedTables(spark, f"{job}/state").latest("training")
@@ -132,7 +135,7 @@ def streaming_weekly_form(spark: SparkSession, folder: str, job: str | None = No
     """Weekly team form maintained by a stream over the match log's files."""
     job = job or run_folder(spark, "streaming_weekly_form")
     log_schema = read_match_log(spark, folder).schema
-    stream = table_stream(spark, folder, log_schema, files_per_batch=1, pattern="match_log.parquet")
+    stream = stored_table_stream(spark, folder, "match_log", log_schema)
     start_weekly_form(spark, stream, job, spark.createDataFrame([], log_schema)).awaitTermination()
     return VersionedTables(spark, f"{job}/state").latest("weekly")
 
@@ -159,7 +162,7 @@ def streaming_win_probability(spark: SparkSession, folder: str, job: str | None
     job = job or run_folder(spark, "streaming_win_probability")
     log_schema = read_match_log(spark, folder).schema
     pairs = distinct_matchups(read_table(spark, folder, "matchups")).checkpoint(eager=True)
-    stream = table_stream(spark, folder, log_schema, files_per_batch=1, pattern="match_log.parquet")
+    stream = stored_table_stream(spark, folder, "match_log", log_schema)
     query = start_weekly_form(spark, stream, job, spark.createDataFrame([], log_schema),
                               on_revised=series_updater(spark, folder, pairs))
     query.awaitTermination()
@@ -228,8 +231,7 @@ def streaming_score_bands(spark: SparkSession, folder: str, job: str | None = No
     """Each model's confidence bands, maintained as scores stream in."""
     job = job or run_folder(spark, "streaming_score_bands")
     scores_schema = read_table(spark, folder, "game_scores").schema
-    stream = table_stream(spark, folder, scores_schema, files_per_batch=1,
-                          pattern="game_scores.parquet")
+    stream = stored_table_stream(spark, folder, "game_scores", scores_schema)
     query = start_score_bands(spark, stream, job, read_match_log(spark, folder),
                               spark.createDataFrame([], scores_schema))
     query.awaitTermination()

@@ -93,18 +93,17 @@ def training_games(log: DataFrame) -> DataFrame:
 
 
 def pregame_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS,
-                       block: int | None = None) -> DataFrame:
-    """Pre-game form rows (from a team's tenth game) of numbered team games."""
-    lo, hi = spec.PREGAME_FRAME
-    form = rolling_stats(games, ENTITY, "seq", metrics, (lo, hi), spec.PREGAME_MIN_ROWS, block)
+                       block: int | None = None, window: int = spec.PREGAME_GAMES) -> DataFrame:
+    """Pre-game form rows of numbered team games that have ``window`` games before them."""
+    form = rolling_stats(games, ENTITY, "seq", metrics, (-window, -1), window, block)
     return form.select("gameid", "participantid", "side", "teamname", "date",
                        F.col(spec.LABEL).cast("int").alias(spec.LABEL), "seq",
                        *spec.form_columns(metrics))
 
 
 def pregame_form(log: DataFrame, metrics: Sequence[str] = spec.METRICS,
-                 block: int | None = None) -> DataFrame:
-    """Form over the nine games before each game, from a team's tenth complete game.
+                 block: int | None = None, window: int = spec.PREGAME_GAMES) -> DataFrame:
+    """Form over the ``window`` (nine) games before each game, where a team has that many.
 
     Rows must hold a team name, side, start time text, result and all 42 metrics
     (whatever subset of statistics is asked for).  One row per kept team game:
@@ -112,7 +111,7 @@ def pregame_form(log: DataFrame, metrics: Sequence[str] = spec.METRICS,
     """
     games = sequenced_games(log, spec.METRICS, required=TRAINING_REQUIRED,
                             keep=("side", spec.LABEL))
-    return pregame_from_games(games, metrics, block).drop("date")
+    return pregame_from_games(games, metrics, block, window).drop("date")
 
 
 def current_games(log: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:

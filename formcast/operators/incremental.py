@@ -88,7 +88,7 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
 
     kept_games, context, tail = _tail_update(
         state.games, points, log, lambda rows: form_ops.training_games(rows).drop("games"),
-        -spec.PREGAME_FRAME[0])
+        spec.PREGAME_GAMES)
 
     games = kept_games.unionByName(tail)
     window_rows = context.unionByName(tail)

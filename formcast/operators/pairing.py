@@ -46,12 +46,15 @@ def pair_weekly_form(pairs: DataFrame, weekly: DataFrame,
     """The 48 model inputs for each pair and each week both teams have form.
 
     Weeks in which only one team played give no row; a team named twice pairs
-    with itself.
+    with itself. Where ``pairs`` names a week, only that week is returned. An
+    ``extract_date`` in ``weekly`` keeps the forms of different extracts apart.
     """
+    by = [c for c in ("extract_date",) if c in weekly.columns]
     values = spec.form_columns(metrics)
-    blue = weekly.select(F.col("teamname").alias("blue"), "week_end",
+    blue = weekly.select(F.col("teamname").alias("blue"), "week_end", *by,
                          *[F.col(v).alias(f"{v}_blue") for v in values])
-    red = weekly.select(F.col("teamname").alias("red"), "week_end",
+    red = weekly.select(F.col("teamname").alias("red"), "week_end", *by,
                         *[F.col(v).alias(f"{v}_red") for v in values])
-    joined = pairs.join(blue, "blue", "inner").join(red, ["red", "week_end"], "inner")
-    return joined.select("blue", "red", "week_end", *spec.FEATURES)
+    named = [c for c in ("blue", "week_end", *by) if c in pairs.columns]
+    joined = pairs.join(blue, named, "inner").join(red, ["red", "week_end", *by], "inner")
+    return joined.select(*by, "blue", "red", "week_end", *spec.FEATURES)

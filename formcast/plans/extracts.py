@@ -21,8 +21,11 @@ def extract_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_snapshots(extracts: DataFrame, archive: str) -> None:
-    """Store each extract date as its own partition, replacing only the dates written."""
-    extracts.repartition("extract_date").write.mode("overwrite") \
+    """Store each extract date as its own partition, replacing only the dates written.
+
+    Rows are gathered by date, and adaptive execution splits a large extract over several tasks.
+    """
+    extracts.hint("rebalance", "extract_date").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic") \
         .partitionBy("extract_date").parquet(archive)
 

@@ -7,16 +7,20 @@ Blue row and a Red row of whole percents.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast import spec
 from formcast.functions.percent import truncated_percent, zone
-from formcast.functions.time import week_label
+from formcast.functions.time import parse_game_time, week_label
 from formcast.operators import form as form_ops
 from formcast.operators.pairing import distinct_matchups, pair_weekly_form
 from formcast.plans import model_store as store
-from formcast.plans.weekly import weekly_form_of
+from formcast.plans.weekly import matchup_features, requested_form, shared_weeks_of, weekly_form_of
 from formcast.session import run_folder
+from formcast.sources import extracts as ext
 from formcast.sources.match_log import read_match_log
 from formcast.sources.tables import read_table
 
@@ -24,13 +28,8 @@ KEYS = ["blue", "red", "week_end"]
 
 
 def score_both(spark: SparkSession, folder: str, features: DataFrame, keys: list[str]) -> DataFrame:
-    """keys plus seq_p (logistic Blue win probability) and rf_p1, rf_p0 (forest)."""
-    linear = store.saved_linear(spark, folder)
-    forest = store.saved_forest(spark, folder)
-    seq = store.linear_scores(linear, features, keys).withColumnRenamed("p_blue", "seq_p")
-    rf = store.forest_scores(forest, features, keys) \
-        .select(*keys, F.col("p_blue").alias("rf_p1"), F.col("p_red").alias("rf_p0"))
-    return seq.join(rf, keys)
+    """keys plus each saved model's probabilities: seq_p, rf_p1 and rf_p0."""
+    return store.scores_of_both(store.saved_linear(spark, folder), store.saved_forest(spark, folder), features, keys)
 
 
 def percent_rows(scored: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,24 +56,27 @@ def series_of(spark: SparkSession, folder: str, features: DataFrame) -> DataFram
 
 def win_probability_series(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly win percent of each side under both saved models for every request."""
-    log_df = read_match_log(spark, folder)
-    pairs = distinct_matchups(read_table(spark, folder, "matchups"))
-    features = pair_weekly_form(pairs, weekly_form_of(log_df))
-    return series_of(spark, folder, features)
+    return series_of(spark, folder, matchup_features(spark, folder))
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """The same rows, stored in the shared folder and read back."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def headline(series: DataFrame) -> DataFrame:
-    """Both models' percents at each pair's latest week, read from the Red rows."""
-    red = series.where(F.col("side") == "Red")
-    weekly = red.groupBy(*KEYS).agg(
-        F.max(F.when(F.col("model") == "sequential", F.col("win_pct"))).alias("seq_red_pct"),
-        F.max(F.when(F.col("model") == "random_forest", F.col("win_pct"))).alias("rf_red_pct"))
-    latest = weekly.groupBy("blue", "red").agg(
-        F.max_by(F.struct("week_end", "seq_red_pct", "rf_red_pct"), F.col("week_end")).alias("_l"))
-    out = latest.select("blue", "red", "_l.*")
-    return out.select("blue", "red", "week_end",
-                      (F.lit(100) - F.col("seq_red_pct")).alias("seq_blue_pct"), "seq_red_pct",
-                      (F.lit(100) - F.col("rf_red_pct")).alias("rf_blue_pct"), "rf_red_pct")
+def latest_forecast(spark: SparkSession, folder: str, pairs: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Both saved models' percents for each pair at its latest shared week.
+
+    The week is found from keys alone, so only one row of a pair is built and scored.
+    Red's percent is the model's, and Blue's is what is left of 100.
+    """
+    latest = shared_weeks_of(pairs, weekly).drop("shared_weeks")
+    scored = score_both(spark, folder, pair_weekly_form(latest, weekly), latest.columns)
+    seq_blue, rf_red = truncated_percent(F.col("seq_p")), truncated_percent(F.col("rf_p0"))
+    return scored.select(*latest.columns, seq_blue.alias("seq_blue_pct"), (100 - seq_blue).alias("seq_red_pct"),
+                         (100 - rf_red).alias("rf_blue_pct"), rf_red.alias("rf_red_pct"))
 
 
 def report_text(df: DataFrame) -> DataFrame:
@@ -100,8 +102,9 @@ def write_reports(reports: DataFrame, path: str) -> None:
 
 def matchup_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Both models' percents for each request's latest shared week, written as text."""
-    reports = report_text(headline(win_probability_series(spark, folder)))
-    reports = reports.checkpoint(eager=True)
+    pairs = distinct_matchups(read_table(spark, folder, "matchups"))
+    weekly = written(requested_form(read_match_log(spark, folder), pairs), "weekly_form")
+    reports = written(report_text(latest_forecast(spark, folder, pairs, weekly)), "matchup_forecasts")
     write_reports(reports, out or run_folder(spark, "matchup_reports"))
     return reports.select("blue", "red", "week_end", "seq_blue_pct", "seq_red_pct",
                           "rf_blue_pct", "rf_red_pct", "report")
@@ -131,22 +134,38 @@ def rematch_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A rematch forecast of every pair that has met, at their latest shared week."""
     log_df = read_match_log(spark, folder)
     meetings = latest_meetings(log_df)
-    weekly = weekly_form_of(log_df)
-    features = pair_weekly_form(meetings.select("blue", "red"), weekly)
-    keys = weekly.select("teamname", "week_end")
-    common = meetings.select("blue", "red") \
-        .join(keys.withColumnRenamed("teamname", "blue"), "blue") \
-        .join(keys.withColumnRenamed("teamname", "red"), ["red", "week_end"]) \
-        .groupBy("blue", "red").agg(F.max("week_end").alias("week_end"))
-    latest_features = features.join(common, KEYS, "left_semi")
-    rows = percent_rows(score_both(spark, folder, latest_features, KEYS), KEYS) \
-        .withColumn("week_label", F.lit(None))
-    head = headline(rows)
-    return head.join(meetings, ["blue", "red"]).select(
+    forecasts = latest_forecast(spark, folder, meetings.select("blue", "red"),
+                                written(weekly_form_of(log_df), "weekly_form"))
+    return forecasts.join(meetings, ["blue", "red"]).select(
         "blue", "red", "last_gameid", "week_end", "seq_blue_pct", "seq_red_pct",
         "rf_blue_pct", "rf_red_pct")
 
 
+def forecast_by_extract(spark: SparkSession, folder: str, extract_date: dt.date | None = None,
+                        pair: tuple[str, str] | None = None) -> DataFrame:
+    """Forecasts of requested matchups from the log as each dated extract left it.
+
+    Games dated on or after an extract are left out of its log. ``extract_date`` asks for one extract
+    and ``pair`` for one (blue, red), requested or not. The form after each extract is stored before
+    the next one is read, and all are scored together.
+    """
+    columns = [*ext.IDENTITY, "position", "teamname", "date", *spec.MODEL_METRICS]
+    log_df = read_match_log(spark, folder).select(*columns)
+    delivered = ext.read_extracts(spark, folder).select(*columns, "extract_date")
+    if pair:
+        pairs = spark.createDataFrame([pair], "blue string, red string")
+    else:
+        pairs = distinct_matchups(read_table(spark, folder, "matchups"))
+    path = run_folder(spark, "form_by_extract")
+    for day in [extract_date] if extract_date else ext.extract_dates(delivered):
+        known = ext.upsert(log_df, delivered.where(F.col("extract_date") <= F.lit(day)))
+        earlier = known.where(parse_game_time(F.col("date")) < F.lit(day))
+        requested_form(earlier, pairs).withColumn("extract_date", F.lit(day)) \
+            .write.mode("append").parquet(path)
+    weekly = spark.read.parquet(path)
+    return latest_forecast(spark, folder, pairs, weekly)
+
+
 # Reference SQL (DuckDB): each pair's latest meeting.
 LATEST_MEETINGS_SQL = """
 WITH t AS (SELECT DISTINCT gameid, participantid, side, teamname, date FROM match_log WHERE position = 'team'),

@@ -21,6 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast import spec
 from formcast.operators import forest as forest_ops
 from formcast.operators import linear as linear_ops
 from formcast.operators import standardizer as std_ops
@@ -49,14 +50,14 @@ def split_training_table(spark: SparkSession, folder: str) -> DataFrame:
 class FittedLinear:
     model: linear_ops.LinearModel
     scaling: dict
-    path: str
+    path: str = ""
 
 
 @dataclass
 class FittedForest:
     model: PipelineModel
     scaling: dict
-    path: str
+    path: str = ""
 
 
 def _new_version(spark: SparkSession, folder: str, kind: str) -> str:
@@ -75,18 +76,22 @@ def fit_standardizer_on(table: DataFrame) -> DataFrame:
     return std_ops.fit_standardizer(table.where(F.col("split") == "train"))
 
 
-def train_linear(spark: SparkSession, folder: str, **fit_args) -> FittedLinear:
-    """Fit the standardizer and the logistic model, save both and commit them."""
-    table = split_training_table(spark, folder)
-    stats = fit_standardizer_on(table)
-    scaling = std_ops.standardizer_values(stats)
+def fit_linear_on(table: DataFrame, **fit_args) -> FittedLinear:
+    """The logistic model of a split training table, not saved."""
+    scaling = std_ops.standardizer_values(fit_standardizer_on(table))
     scaled = std_ops.apply_standardizer(table, scaling).checkpoint(eager=True)
-    model = linear_ops.fit_logistic(scaled, **fit_args)
-    path = _new_version(spark, folder, "linear")
-    std_ops.save_standardizer(stats, f"{path}/standardizer")
-    linear_ops.save_linear(model, spark, path)
-    _commit(spark, folder, "linear", path)
-    return FittedLinear(model, scaling, path)
+    return FittedLinear(linear_ops.fit_logistic(scaled, **fit_args), scaling)
+
+
+def train_linear(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedLinear:
+    """Fit the standardizer and the logistic model, save both and commit them."""
+    table = split_training_table(spark, folder) if table is None else table
+    fitted = fit_linear_on(table, **fit_args)
+    fitted.path = _new_version(spark, folder, "linear")
+    std_ops.save_standardizer(fit_standardizer_on(table), f"{fitted.path}/standardizer")
+    linear_ops.save_linear(fitted.model, spark, fitted.path)
+    _commit(spark, folder, "linear", fitted.path)
+    return fitted
 
 
 def load_linear_from(spark: SparkSession, path: str) -> FittedLinear:
@@ -101,18 +106,22 @@ def saved_linear(spark: SparkSession, folder: str) -> FittedLinear:
     return load_linear_from(spark, path)
 
 
-def train_forest(spark: SparkSession, folder: str, **fit_args) -> FittedForest:
-    """Fit the standardizer and the forest, save both and commit them."""
-    table = split_training_table(spark, folder)
-    stats = fit_standardizer_on(table)
-    scaling = std_ops.standardizer_values(stats)
+def fit_forest_on(table: DataFrame, **fit_args) -> FittedForest:
+    """The forest of a split training table, not saved."""
+    scaling = std_ops.standardizer_values(fit_standardizer_on(table))
     train = std_ops.apply_standardizer(table.where(F.col("split") == "train"), scaling)
-    model = forest_ops.fit_forest(train, **fit_args)
-    path = _new_version(spark, folder, "forest")
-    std_ops.save_standardizer(stats, f"{path}/standardizer")
-    model.write().overwrite().save(f"{path}/model")
-    _commit(spark, folder, "forest", path)
-    return FittedForest(model, scaling, path)
+    return FittedForest(forest_ops.fit_forest(train, **fit_args), scaling)
+
+
+def train_forest(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedForest:
+    """Fit the standardizer and the forest, save both and commit them."""
+    table = split_training_table(spark, folder) if table is None else table
+    fitted = fit_forest_on(table, **fit_args)
+    fitted.path = _new_version(spark, folder, "forest")
+    std_ops.save_standardizer(fit_standardizer_on(table), f"{fitted.path}/standardizer")
+    fitted.model.write().overwrite().save(f"{fitted.path}/model")
+    _commit(spark, folder, "forest", fitted.path)
+    return fitted
 
 
 def load_forest_from(spark: SparkSession, path: str) -> FittedForest:
@@ -140,6 +149,18 @@ def forest_scores(fitted: FittedForest, table: DataFrame, keep: list[str]) -> Da
     return scored.select(*keep, "p_red", "p_blue")
 
 
+def scores_of_both(linear: FittedLinear, forest: FittedForest, table: DataFrame, keep: list[str]) -> DataFrame:
+    """keep columns plus seq_p (logistic Blue win probability), rf_p1 and rf_p0 (forest), on one row.
+
+    Each model scales the stored inputs with its own statistics, so these travel along unscaled.
+    """
+    inputs = F.struct(*spec.FEATURES).alias("inputs")
+    seq = linear_scores(linear, table.select("*", inputs), [*keep, "inputs"]) \
+        .select(*keep, F.col("p_blue").alias("seq_p"), "inputs.*")
+    return forest_scores(forest, seq, [*keep, "seq_p"]).select(
+        *keep, "seq_p", F.col("p_blue").alias("rf_p1"), F.col("p_red").alias("rf_p0"))
+
+
 def save_linear_copy(spark: SparkSession, fitted: FittedLinear, path: str) -> None:
     """Save a fitted logistic model and its standardizer to another folder."""
     std_ops.save_standardizer(std_ops.load_standardizer(spark, f"{fitted.path}/standardizer"),

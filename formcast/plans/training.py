@@ -50,30 +50,44 @@ def pregame_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
     return form_ops.pregame_form(read_match_log(spark, folder), spec.METRICS)
 
 
-def training_table(log_df: DataFrame, block: int | None = None) -> DataFrame:
+def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-game form on the metrics correlated with winning, with each team's own result."""
+    form = form_ops.pregame_form(read_match_log(spark, folder), spec.CANDIDATE_METRICS)
+    return form.select("gameid", "participantid", spec.LABEL,
+                       *[f"{m}_{stat}" for m in spec.CANDIDATE_METRICS for stat in ("mean", "std")])
+
+
+def training_table(log_df: DataFrame, block: int | None = None,
+                   window: int = spec.PREGAME_GAMES) -> DataFrame:
     """The training table of a log, as a lazy plan."""
-    kwargs = {"block": block} if block else {}
-    pregame = form_ops.pregame_form(log_df, spec.MODEL_METRICS, **kwargs)
+    pregame = form_ops.pregame_form(log_df, spec.MODEL_METRICS, block, window)
     return training_rows(pregame)
 
 
+def cleaning_counts(log_df: DataFrame) -> DataFrame:
+    """One row with the log's ``raw``, ``distinct``, ``team`` and ``complete`` rows, from one pass."""
+    team = F.col("position") == "team"
+    rows = log_df.groupBy("gameid", "participantid").agg(
+        F.count(F.lit(1)).alias("copies"), F.bool_or(team).alias("team"),
+        F.bool_or(team & form_ops.all_present(TRAINING_REQUIRED)).alias("complete"))
+    return rows.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("raw"), F.count(F.lit(1)).alias("distinct"),
+                    F.count_if("team").alias("team"), F.count_if("complete").alias("complete"))
+
+
 def build_training_table(spark: SparkSession, folder: str, out: str | None = None,
                          fmt: str = "parquet") -> DataFrame:
     """Build, check and write the training table; return it as read back.
 
-    Row counts after each stage are collected while the table is written (no
-    extra pass) and saved beside it; a null output cell fails the job.
+    Row counts after each stage are saved beside the table: those of cleaning from a narrow pass of
+    their own, the others collected while the table is written. A null output cell fails the job.
     """
     out = out or run_folder(spark, "training_table")
     # Observations are registered on a session of their own, which keeps the
     # caller's session free of observation state (MLlib closures capture it).
     observed = spark.newSession()
     log_df = read_match_log(observed, folder)
-    stages = {name: Observation(name) for name in ("team", "complete", "with_form", "training")}
-    team = form_ops.team_rows(log_df).observe(stages["team"], F.count(F.lit(1)).alias("rows"))
-    complete = team.where(form_ops.all_present(TRAINING_REQUIRED)) \
-        .observe(stages["complete"], F.count(F.lit(1)).alias("rows"))
-    pregame = form_ops.pregame_form(complete, spec.MODEL_METRICS) \
+    stages = {name: Observation(name) for name in ("with_form", "training")}
+    pregame = form_ops.pregame_form(log_df, spec.MODEL_METRICS) \
         .observe(stages["with_form"], F.count(F.lit(1)).alias("rows"))
     table = training_rows(pregame)
     any_null = F.lit(False)
@@ -82,7 +96,8 @@ def build_training_table(spark: SparkSession, folder: str, out: str | None = Non
     table = table.observe(stages["training"], F.count(F.lit(1)).alias("rows"),
                           F.count_if(any_null).alias("null_rows"))
     write_training_table(table, out, fmt)
-    counts = {name: obs.get["rows"] for name, obs in stages.items()}
+    counts = cleaning_counts(log_df).first().asDict()
+    counts |= {name: obs.get["rows"] for name, obs in stages.items()}
     counts["columns"] = len(table.columns)
     log.info("training table stages: %s", counts)
     null_rows = stages["training"].get["null_rows"]
@@ -100,28 +115,14 @@ def training_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows left after each stage of the training-table build, and its column count."""
     log_df = read_match_log(spark, folder)
-    keyed = log_df.select("gameid", "participantid", "position")
-    distinct = keyed.dropDuplicates(["gameid", "participantid"])
-    complete = form_ops.team_rows(log_df).where(form_ops.all_present(TRAINING_REQUIRED)) \
-        .select("gameid", "participantid").dropDuplicates()
-    # One form plan feeds both counts, so its shuffles are planned once and reused.
-    pregame = form_ops.pregame_form(log_df, spec.MODEL_METRICS)
-    counted = [
-        ("raw", keyed),
-        ("distinct", distinct),
-        ("team", distinct.where(F.col("position") == "team")),
-        ("complete", complete),
-        ("with_form", pregame),
-        ("training", training_rows(pregame)),
-    ]
-    rows = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
-            for stage, df in counted]
-    columns = log_df.sparkSession.range(1).select(
-        F.lit("columns").alias("stage"), F.lit(2 + len(spec.FEATURES)).cast("long").alias("rows"))
-    out = columns
-    for r in rows:
-        out = out.unionByName(r)
-    return out
+    sides = form_ops.pregame_form(log_df, spec.MODEL_METRICS).groupBy("gameid").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("side") == "Blue").alias("blue"),
+        F.count_if(F.col("side") == "Red").alias("red"))
+    formed = sides.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("with_form"),
+                       F.count_if((F.col("blue") == 1) & (F.col("red") == 1)).alias("training"),
+                       F.lit(2 + len(spec.FEATURES)).cast("long").alias("columns"))
+    return cleaning_counts(log_df).unpivot([], ["raw", "distinct", "team", "complete"], "stage", "rows") \
+        .union(formed.unpivot([], ["with_form", "training", "columns"], "stage", "rows"))
 
 
 def missing_cell_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,3 +196,15 @@ UNION ALL SELECT 'with_form', (SELECT count(*) FROM n WHERE seq >= 10)
 UNION ALL SELECT 'training', (SELECT count(*) FROM t)
 UNION ALL SELECT 'columns', {2 + len(spec.FEATURES)}
 """
+
+CANDIDATE_FEATURES_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT * FROM match_log WHERE position = 'team' AND {not_null(TRAINING_REQUIRED)}
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY teamname ORDER BY date, gameid, participantid) AS seq FROM kept
+), form AS (
+  SELECT gameid, participantid, result, seq, {rolling(spec.CANDIDATE_METRICS, _PREGAME_WINDOW)} FROM numbered
+)
+SELECT gameid, participantid, result, {", ".join(f"{m}_mean, {m}_std" for m in spec.CANDIDATE_METRICS)}
+FROM form WHERE seq >= 10
+"""

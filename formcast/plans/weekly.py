@@ -56,30 +56,33 @@ def team_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_weeks_of(pairs: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Latest common week and number of common weeks for each (blue, red) pair."""
-    keys = weekly.select("teamname", "week_end")
+    """Latest common week and number of common weeks for each (blue, red) pair (and extract)."""
+    by = [c for c in ("extract_date",) if c in weekly.columns]
+    keys = weekly.select("teamname", "week_end", *by)
     blue = keys.withColumnRenamed("teamname", "blue")
     red = keys.withColumnRenamed("teamname", "red")
-    common = pairs.join(blue, "blue").join(red, ["red", "week_end"])
-    return common.groupBy("blue", "red").agg(F.max("week_end").alias("week_end"),
+    common = pairs.join(blue, "blue").join(red, ["red", "week_end", *by])
+    return common.groupBy(*by, "blue", "red").agg(F.max("week_end").alias("week_end"),
                                              F.count(F.lit(1)).alias("shared_weeks"))
 
 
 def latest_shared_week(spark: SparkSession, folder: str) -> DataFrame:
     """For each requested matchup, the latest week in which both teams have form."""
     pairs = distinct_matchups(read_table(spark, folder, "matchups"))
-    weekly = weekly_team_form(spark, folder)
+    weekly = requested_form(read_match_log(spark, folder), pairs)
     return shared_weeks_of(pairs, weekly).select("blue", "red", "week_end", "shared_weeks")
 
 
-def matchup_features_of(pairs: DataFrame, weekly: DataFrame) -> DataFrame:
-    return pair_weekly_form(pairs, weekly)
+def requested_form(log_df: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Weekly form of the teams named in ``pairs``; all others are dropped before the windows."""
+    asked = pairs.select(F.explode(F.array("blue", "red")).alias("teamname")).distinct()
+    return weekly_form_of(log_df.join(asked, "teamname", "left_semi"))
 
 
 def matchup_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 48 model inputs for every requested matchup and every shared week."""
     pairs = distinct_matchups(read_table(spark, folder, "matchups"))
-    return matchup_features_of(pairs, weekly_team_form(spark, folder))
+    return pair_weekly_form(pairs, requested_form(read_match_log(spark, folder), pairs))
 
 
 def matchup_request_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,17 +51,21 @@ def scan_match_log(log: DataFrame) -> DataFrame:
     return log.select(*cols)
 
 
-def read_match_log_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_match_log_csv(spark: SparkSession, paths: str | list[str], exact: bool = False) -> DataFrame:
     """A delimited log with a header row, typed by column name.
 
     Every field is read as text first (a CSV schema would otherwise be applied by
     position), spaces in header names become underscores, the usual missing-value
     tokens become null, and then columns are picked and cast by name.
+
+    With ``exact``, text is kept as it is: only a field without quotes and signs is null, and
+    quoted text may have line breaks (then a file is read by one task, so logs should have several).
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"') \
+        .option("multiLine", exact).csv(paths)
     renamed = raw.toDF(*[c.strip().replace(" ", "_") for c in raw.columns])
     nulled = renamed.select(*[
-        F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
+        F.col(c) if exact else F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
         for c in renamed.columns
     ])
     for metric in spec.METRICS:

@@ -33,6 +33,13 @@ MODEL_BLOCK: tuple[str, ...] = (
 )
 MODEL_METRICS: tuple[str, ...] = MODEL_BLOCK + ("firsttower",)
 
+# The metrics correlated with winning, among which the model metrics were chosen.
+CANDIDATE_METRICS: tuple[str, ...] = (
+    "csdiffat10", "csdiffat15", "earned_gpm", "firstbaron", "firstmidtower",
+    "firsttothreetowers", "firsttower", "golddiffat10", "golddiffat15", "gspd",
+    "inhibitors", "opp_inhibitors", "opp_towers", "towers", "xpdiffat10", "xpdiffat15",
+)
+
 
 def model_features() -> list[str]:
     """The 48 model inputs in their fixed order.
@@ -58,9 +65,9 @@ def form_columns(metrics=MODEL_METRICS) -> list[str]:
 
 
 # Rolling frames, as (first, last) row offsets relative to the current game.
-PREGAME_FRAME = (-9, -1)   # the nine games before this one
+PREGAME_GAMES = 9          # pre-game form covers the nine games before, and needs all of them
 CURRENT_FRAME = (-9, 0)    # this game and up to nine before it
-PREGAME_MIN_ROWS = 9       # pre-game form needs all nine earlier games
+WINDOWS_COMPARED = (5, 9, 15)
 CURRENT_MIN_ROWS = 9       # current form starts at a team's ninth game
 
 # The two variance-inflation rounds over mean features.

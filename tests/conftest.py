@@ -69,8 +69,17 @@ def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6):
     expected = duck(folder).execute(sql).fetchall()
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
-    g, e = rows_of(got, digits), rows_of(expected, digits)
-    diffs = [(a, b) for a, b in zip(g, e) if a != b]
+    def same(a, b):
+        if isinstance(a, float) and isinstance(b, float) and not math.isnan(a):
+            return abs(a - b) <= 0.5 * 10 ** -digits
+        return _norm(a, digits) == _norm(b, digits)
+
+    # Ordered by their rounded values, compared by the distance between the full ones.
+    def order(row):
+        return repr(tuple(_norm(v, digits) for v in row))
+
+    diffs = [(a, b) for a, b in zip(sorted(got, key=order), sorted(expected, key=order))
+             if len(a) != len(b) or not all(map(same, a, b))]
     assert not diffs, diffs[:3]
 
 

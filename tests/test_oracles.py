@@ -2,13 +2,17 @@
 
 import pytest
 
-from formcast.plans import diagnostics, extracts, lookup, models, resume, scores, training, weekly
+from formcast.plans import diagnostics, extracts, lookup, models, resume, scores, teams, training, weekly
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
     (training.team_games, training.TEAM_GAMES_SQL),
     (training.game_sequence, training.GAME_SEQUENCE_SQL),
     (training.build_training_table, training.BUILD_TRAINING_TABLE_SQL),
+    (training.candidate_features, training.CANDIDATE_FEATURES_SQL),
+    (teams.head_to_head_record, teams.HEAD_TO_HEAD_RECORD_SQL),
+    (teams.resolve_requested_teams, teams.RESOLVE_REQUESTED_TEAMS_SQL),
+    (teams.weekly_form_by_league, teams.WEEKLY_FORM_BY_LEAGUE_SQL),
     (training.stage_row_counts, training.STAGE_ROW_COUNTS_SQL),
     (training.pregame_rolling_form, diagnostics.PREGAME_ROLLING_FORM_SQL),
     (weekly.current_rolling_form, weekly.CURRENT_ROLLING_FORM_SQL),

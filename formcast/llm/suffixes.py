@@ -22,7 +22,7 @@ from formcast.llm.storage import stored
 ANCHOR_BYTES = 64
 BATCH_BYTES = 1 << 18
 #: Documents are read in blocks of so many strings; a place within a block takes the lower bits of a hash.
-BLOCK_STRINGS, PLACE_BITS = 1 << 19, 20
+BLOCK_STRINGS, PLACE_BITS = 1 << 16, 20
 #: More different stretches than this with one anchor are compared string by string over all tasks.
 CROWDED = 5_000
 #: Ends a stretch in the text to be transformed; no UTF-8 text has this byte.
@@ -52,12 +52,12 @@ def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     An anchor is a place, so two equal strings never lie in one stretch. Its number is the upper part of
     the smallest hash, whose lower bits hold the place; of equal hashes the first counts.
     """
-    places, width = np.arange(1 << PLACE_BITS, dtype=np.uint64), length - ANCHOR_BYTES + 1
+    width = length - ANCHOR_BYTES + 1
     parts = [(np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int))]
     for base in range(0, len(raw) - length + 1, BLOCK_STRINGS):
         block = np.frombuffer(raw, np.uint8)[base:base + BLOCK_STRINGS + length - 1]
         hashes = window_hashes(block, ANCHOR_BYTES) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
-        reach, low = 1, hashes | places[:len(hashes)]
+        reach, low = 1, hashes | np.arange(len(hashes), dtype=np.uint64)
         while reach < width:
             step = min(reach, width - reach)
             low = np.minimum(low[:-step], low[step:])

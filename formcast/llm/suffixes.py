@@ -96,24 +96,33 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
 
     Works on the Burrows-Wheeler transform: the sorted suffixes form intervals that share a prefix. Breadth
     first, by common prefix of 0, 1, 2... bytes, intervals are extended backwards by one byte: two rows that
-    the same byte precedes become neighbours, and are parted if a boundary found so far lies between them.
-    What is still together after ``length`` steps shares that many bytes.
+    the same byte precedes become neighbours, and are parted if a boundary lies between them. Each boundary
+    is looked at once, in the step after it was found. What is still together after ``length`` steps shares
+    that many bytes.
     """
     order = sorted_suffixes(text, length)
-    before = text[order - 1]
-    row = np.argsort(before, kind="stable").astype(np.int32)
+    row = np.argsort(text[order - 1], kind="stable").astype(np.int32)
     first = text[order]
     parted = np.r_[True, (first[1:] != first[:-1]) | (first[1:] == END[0])]
     together = np.flatnonzero(~parted).astype(np.int32)
     upper, lower = row[together - 1], row[together]
+
+    # Most pairs come from two adjacent rows, so that one boundary alone can part them.
+    adjacent = lower == upper + 1
+    parts = np.zeros(len(text), np.int32)
+    parts[lower[adjacent]] = together[adjacent]
+    together, upper, lower = together[~adjacent], upper[~adjacent], lower[~adjacent]
+    boundaries = np.flatnonzero(parted)
     for _ in range(1, length):
-        if not len(together):
-            break
-        boundaries = np.cumsum(parted, dtype=np.int32)
-        apart = boundaries[upper] != boundaries[lower]
-        parted[together[apart]] = True
+        apart = np.searchsorted(boundaries, upper, "right") != np.searchsorted(boundaries, lower, "right")
+        found = np.r_[parts[boundaries], together[apart]]
         together, upper, lower = together[~apart], upper[~apart], lower[~apart]
-    return np.unique(np.r_[order[together - 1], order[together]])
+        boundaries = np.sort(found[~parted[found]])
+        if not len(boundaries):
+            break
+        parted[boundaries] = True
+    same = np.flatnonzero(~parted)
+    return np.unique(np.r_[order[same - 1], order[same]])
 
 
 def shared_strings(pieces: DataFrame, length: int) -> DataFrame:

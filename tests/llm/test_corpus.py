@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -97,6 +98,18 @@ def test_repeated_strings_match_brute_force(docs, odd_texts, monkeypatch, crowde
         assert got[i].n_removed == gone.sum()
 
 
+def test_interval_expansion_matches_counting():
+    """Made-up texts over few letters, so that strings of every length repeat."""
+    chance = random.Random(3)
+    for length in (1, 2, 5, 9, 17, 30) * 30:
+        parts = ["".join(chance.choices("abc", k=chance.randint(0, 60))) for _ in range(4)]
+        text = b"".join("".join(chance.choices(parts, k=2)).encode() + suffixes.END for _ in range(4))
+        strings = [text[i:i + length] for i in range(len(text) - length + 1)]
+        times = Counter(strings)
+        expected = [i for i, string in enumerate(strings) if times[string] > 1 and suffixes.END not in string]
+        assert suffixes.repeated_starts(np.frombuffer(text, np.uint8), length).tolist() == expected
+
+
 def test_repeated_passages_stay_once(docs, empty):
     got = {r.doc_id: r for r in content_chunks.without_repeats(docs).collect()}
     assert got[7].n_removed == 0 and got[8].n_removed > 500 and got[9].n_removed > 500

@@ -83,13 +83,18 @@ def fit_linear_on(table: DataFrame, **fit_args) -> FittedLinear:
     return FittedLinear(linear_ops.fit_logistic(scaled, **fit_args), scaling)
 
 
+def save_linear_to(spark: SparkSession, fitted: FittedLinear, table: DataFrame, path: str) -> None:
+    """Save a logistic model and the standardizer of the split table that it was fitted on."""
+    std_ops.save_standardizer(fit_standardizer_on(table), f"{path}/standardizer")
+    linear_ops.save_linear(fitted.model, spark, path)
+
+
 def train_linear(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedLinear:
     """Fit the standardizer and the logistic model, save both and commit them."""
     table = split_training_table(spark, folder) if table is None else table
     fitted = fit_linear_on(table, **fit_args)
     fitted.path = _new_version(spark, folder, "linear")
-    std_ops.save_standardizer(fit_standardizer_on(table), f"{fitted.path}/standardizer")
-    linear_ops.save_linear(fitted.model, spark, fitted.path)
+    save_linear_to(spark, fitted, table, fitted.path)
     _commit(spark, folder, "linear", fitted.path)
     return fitted
 
@@ -113,20 +118,25 @@ def fit_forest_on(table: DataFrame, **fit_args) -> FittedForest:
     return FittedForest(forest_ops.fit_forest(train, **fit_args), scaling)
 
 
+def save_forest_to(fitted: FittedForest, table: DataFrame, path: str) -> None:
+    """Save a forest and the standardizer of the split table that it was fitted on."""
+    std_ops.save_standardizer(fit_standardizer_on(table), f"{path}/standardizer")
+    fitted.model.write().overwrite().save(f"{path}/model")
+
+
 def train_forest(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedForest:
     """Fit the standardizer and the forest, save both and commit them."""
     table = split_training_table(spark, folder) if table is None else table
     fitted = fit_forest_on(table, **fit_args)
     fitted.path = _new_version(spark, folder, "forest")
-    std_ops.save_standardizer(fit_standardizer_on(table), f"{fitted.path}/standardizer")
-    fitted.model.write().overwrite().save(f"{fitted.path}/model")
+    save_forest_to(fitted, table, fitted.path)
     _commit(spark, folder, "forest", fitted.path)
     return fitted
 
 
 def load_forest_from(spark: SparkSession, path: str) -> FittedForest:
     stats = std_ops.load_standardizer(spark, f"{path}/standardizer")
-    return FittedForest(PipelineModel.load(f"{path}/model"), std_ops.standardizer_values(stats), path)
+    return FittedForest(PipelineModel.read().session(spark).load(f"{path}/model"), std_ops.standardizer_values(stats), path)
 
 
 def saved_forest(spark: SparkSession, folder: str) -> FittedForest:
@@ -159,17 +169,3 @@ def scores_of_both(linear: FittedLinear, forest: FittedForest, table: DataFrame,
         .select(*keep, F.col("p_blue").alias("seq_p"), "inputs.*")
     return forest_scores(forest, seq, [*keep, "seq_p"]).select(
         *keep, "seq_p", F.col("p_blue").alias("rf_p1"), F.col("p_red").alias("rf_p0"))
-
-
-def save_linear_copy(spark: SparkSession, fitted: FittedLinear, path: str) -> None:
-    """Save a fitted logistic model and its standardizer to another folder."""
-    std_ops.save_standardizer(std_ops.load_standardizer(spark, f"{fitted.path}/standardizer"),
-                              f"{path}/standardizer")
-    linear_ops.save_linear(fitted.model, spark, path)
-
-
-def save_forest_copy(spark: SparkSession, fitted: FittedForest, path: str) -> None:
-    """Save a fitted forest and its standardizer to another folder."""
-    std_ops.save_standardizer(std_ops.load_standardizer(spark, f"{fitted.path}/standardizer"),
-                              f"{path}/standardizer")
-    fitted.model.write().overwrite().save(f"{path}/model")

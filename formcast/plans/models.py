@@ -152,16 +152,19 @@ def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save both fitted models, load them in a fresh session and score the holdout with each."""
-    linear = store.saved_linear(spark, folder)
-    forest = store.saved_forest(spark, folder)
+    """Fit both models, save them, load them in a fresh session and score the holdout before and after.
+
+    The models that other jobs use stay as they are.
+    """
+    table = store.split_training_table(spark, folder)
+    linear, forest = store.fit_linear_on(table), store.fit_forest_on(table)
     out = run_folder(spark, "model_roundtrip")
-    store.save_linear_copy(spark, linear, f"{out}/linear")
-    store.save_forest_copy(spark, forest, f"{out}/forest")
+    store.save_linear_to(spark, linear, table, f"{out}/linear")
+    store.save_forest_to(forest, table, f"{out}/forest")
     fresh = spark.newSession()
     reloaded = {"sequential": (linear, store.load_linear_from(fresh, f"{out}/linear")),
                 "random_forest": (forest, store.load_forest_from(fresh, f"{out}/forest"))}
-    holdout = _holdout(spark, folder)
+    holdout = table.where(F.col("split") == "holdout")
     parts = []
     for name, (before, after) in reloaded.items():
         score = store.linear_scores if name == "sequential" else store.forest_scores

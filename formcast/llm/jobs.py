@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from formcast.llm import (byte_pairs, chunk_recipes, content_chunks, decontaminate, language_id, perspectives,
                           quality, sharding, simhash, suffixes)
-from formcast.llm.storage import stored
 from formcast.sources.tables import read_table
 
 
@@ -71,15 +70,13 @@ OLD_SHARDS, NEW_SHARDS = 16, 24
 
 
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its place after growing from 16 shards by source to 24 of near-equal size."""
-    source = F.coalesce(F.col("source"), F.lit("")).cast("binary")
+    """Every document as stored after growing from 16 shards by source to 24 of near-equal size."""
+    old = F.crc32(F.coalesce(F.col("source"), F.lit("")).cast("binary")) % OLD_SHARDS
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = stored(read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        (F.crc32(source) % OLD_SHARDS).alias("old_shard")), "document-sizes")
-    return sharding.resharded(rows, NEW_SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    size = (F.octet_length(text) + 8).cast("long")
+    return sharding.rewrite_shards(read_table(spark, folder, "documents"), NEW_SHARDS, old, size).select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), old.alias("old_shard"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.storage import stored
@@ -102,41 +102,63 @@ def resharded(rows: DataFrame, shards: int, old: str = "old_shard", size: str =
     that holds a row now, ``size`` its bytes. Both must be filled in; a null ``key`` is allowed. Rows with
     equal keys may share a block. Slots follow a hash of the key.
     """
+    big, moves = _planned(rows, shards, old, size, key)
+    placed = _placed(rows, big, moves, old, size, key)
+    return _with_slots(placed, placed, key, rows.columns)
+
+
+def _blocked(rows: DataFrame, big: int, size: str, key: str) -> DataFrame:
+    place = F.pmod(F.xxhash64(key), F.lit(BLOCKS_PER_SHARD))
+    return rows.withColumn("block", F.when(F.col(size) > big, F.xxhash64(key, F.lit("big"))).otherwise(place))
+
+
+def _planned(rows: DataFrame, shards: int, old: str, size: str, key: str) -> tuple[int, dict[tuple[int, int], int]]:
+    """The bytes above which a row is a block of its own, and the new shard of each (old shard, block)."""
     total = rows.agg(F.sum(size)).first()[0] or 0
     big = max(1, total // (shards * BLOCKS_PER_SHARD))
-    place = F.pmod(F.xxhash64(key), F.lit(BLOCKS_PER_SHARD))
-    blocked = rows.withColumn("block", F.when(F.col(size) > big, F.xxhash64(key, F.lit("big"))).otherwise(place))
-    sizes = blocked.groupBy(old, "block").agg(F.sum(size).alias("bytes")).collect()
-    moves = block_moves([tuple(row) for row in sizes], shards)
+    sizes = _blocked(rows, big, size, key).groupBy(old, "block").agg(F.sum(size).alias("bytes")).collect()
+    return big, block_moves([tuple(row) for row in sizes], shards)
+
+
+def _placed(rows: DataFrame, big: int, moves: dict[tuple[int, int], int], old: str, size: str, key: str) -> DataFrame:
+    """``rows`` with their new ``shard``. Rows meet the plan by block, so none is lost or doubled, whatever its key."""
     plan = rows.sparkSession.createDataFrame([(*at, new) for at, new in moves.items()] or [(0, 0, 0)],
                                              f"`{old}` long, block long, shard int")
-    placed = blocked.withColumn(old, F.col(old).cast("long")).join(F.broadcast(plan), [old, "block"]).drop("block")
-    return _with_slots(placed, key, rows.columns)
+    return (_blocked(rows, big, size, key).withColumn(old, F.col(old).cast("long"))
+            .join(F.broadcast(plan), [old, "block"]).drop("block"))
 
 
-def _with_slots(placed: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Numbers the rows of each shard in runs of about ``ROWS_PER_RUN``, so that no task sorts a whole shard."""
-    runs = 1 + placed.count() // ROWS_PER_RUN
-    placed = placed.withColumn("run", F.pmod(F.xxhash64(key), F.lit(runs)))
-    sizes = placed.groupBy("shard", "run").count()
+def _with_slots(placed: DataFrame, narrow: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Numbers the rows of each shard in runs of about ``ROWS_PER_RUN``, so that no task sorts a whole shard.
+
+    ``narrow`` has the same rows with ``key`` and ``shard`` at least; they are counted there.
+    """
+    run = F.pmod(F.xxhash64(key), F.lit(1 + narrow.count() // ROWS_PER_RUN))
+    sizes = narrow.withColumn("run", run).groupBy("shard", "run").count()
     before = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     within = F.row_number().over(Window.partitionBy("shard", "run").orderBy(F.xxhash64(key), *columns))
-    return (placed.withColumn("within", within).join(starts, ["shard", "run"])
+    return (placed.withColumn("run", run).withColumn("within", within).join(starts, ["shard", "run"])
             .select(*columns, "shard", (F.col("start") + F.col("within") - 1).cast("long").alias("slot")))
 
 
-def rewrite_shards(docs: DataFrame, places: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Writes the rows of every shard that gains or loses rows; returns ``shard``, ``rewritten``, ``path``.
+def rewrite_shards(docs: DataFrame, shards: int, old: Column, size: Column, key: str = "doc_id") -> DataFrame:
+    """Moves ``docs`` to ``shards`` shards of near-equal size; returns them as stored, with ``shard`` and ``slot``.
 
-    ``places`` is the result of :func:`resharded` with its old shard. Shards that keep all their rows are
-    left where they are (null ``path``). Others are written to a new folder under ``spark.checkpoint.dir``.
+    ``old`` is the number of the shard that holds a row now, ``size`` its bytes; neither may be null. Every
+    shard that gains or loses rows is written whole, as ``shard=<number>`` in a new folder under
+    ``spark.checkpoint.dir``, and read from there. Shards that keep all their rows are left and read where
+    they are. Each row is stored once, also rows without a key and rows given twice.
     """
+    sized = docs.withColumn("old_shard", old.cast("long")).withColumn("size", size)
+    narrow = stored(sized.select(key, "old_shard", "size"), "document-sizes")
+    big, moves = _planned(narrow, shards, "old_shard", "size", key)
+    placed = _with_slots(_placed(sized, big, moves, "old_shard", "size", key),
+                         _placed(narrow, big, moves, "old_shard", "size", key), key, docs.columns)
+    changed = {shard for (was, _), new in moves.items() if was != new for shard in (was, new)}
     path = run_folder(docs.sparkSession, "shards")
-    moved = places.where("shard != old_shard")
-    touched = stored(moved.select("shard").union(moved.select(F.col("old_shard").cast("int"))).distinct(), "touched")
-    rows = places.join(touched, "shard", "left_semi").select(key, "shard", "slot")
-    docs.join(rows, key).write.partitionBy("shard").parquet(path)
-    return (places.select("shard").distinct().join(touched.withColumn("rewritten", F.lit(True)), "shard", "left")
-            .select("shard", F.coalesce("rewritten", F.lit(False)).alias("rewritten"),
-                    F.when(F.col("rewritten"), F.concat(F.lit(f"{path}/shard="), "shard")).alias("path")))
+    placed.where(F.col("shard").isin(changed)).write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path).select(placed.columns)
+    if changed.issuperset(moves.values()):
+        return written
+    return written.union(placed.where(~F.col("shard").isin(changed)))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from formcast.llm import (byte_pairs, chunk_recipes, content_chunks, decontaminate, language_id, perspectives,
+from formcast.llm import (byte_pairs, chunk_recipes, content_chunks, decontaminate, jobs, language_id, perspectives,
                           quality, sharding, simhash, suffixes)
 from formcast.llm.components import connected_components
 from formcast.llm.storage import stored
@@ -139,6 +139,35 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert max(sizes) - min(sizes) <= 950 and len(got) == 2000
 
 
+def test_changed_shards_are_rewritten_with_every_row(spark):
+    """Made-up rows, some without an id, some with the same id and some given twice. The long text stays alone in its shard."""
+    rows = [(k if k % 10 else None, f"{k} " + "x" * (k % 50), k % 2) for k in range(600)]
+    rows += [(7, "another text", 0), rows[8], rows[8], (1000, "y" * 7000, 3)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, at long"), "test")
+    got = sharding.rewrite_shards(docs, 4, F.col("at"), F.octet_length("text").cast("long"))
+    assert Counter((r.doc_id, r.text, r["at"]) for r in got.collect()) == Counter(rows)
+    written = [file for file in got.inputFiles() if "/shards/" in file]
+    assert {re.search(r"shard=(\d)", file)[1] for file in written} == {"0", "1", "2"}
+    assert spark.read.parquet(written[0].split("/shard=")[0]).count() == len(rows) - 1
+    for shard in range(4):
+        slots = sorted(r.slot for r in got.where(F.col("shard") == shard).collect())
+        assert slots == list(range(len(slots))) and slots
+
+
+def test_even_shards_stay_where_they_are(spark):
+    docs = stored(spark.createDataFrame([(k, "x" * 10, k % 3) for k in range(30)], "doc_id long, text string, at long"), "test")
+    got = sharding.rewrite_shards(docs, 3, F.col("at"), F.octet_length("text").cast("long"))
+    assert not [file for file in got.inputFiles() if "/shard=" in file]
+    assert {(r.doc_id, r.shard) for r in got.collect()} == {(k, k % 3) for k in range(30)}
+
+
+def test_the_shard_job_reads_what_it_wrote(spark, sf001):
+    got = jobs.even_shards(spark, sf001)
+    assert all("/shard=" in file for file in got.inputFiles())
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    assert {r.doc_id: r.size for r in got.collect()} == {i: len(text.encode()) + 8 for i, text in docs.items()}
+
+
 def test_flow_moves_the_fewest_bytes():
     assert sharding.cheapest_flow([90, 10], [40, 40, 20]) == {(0, 0): 40, (1, 1): 10, (0, 1): 30, (0, 2): 20}
 
@@ -167,7 +196,6 @@ def test_every_speaker_becomes_the_assistant(spark):
 
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    from formcast.llm import jobs
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     right = jobs.languages(spark, folder).where("held_out").join(docs, "doc_id").agg(
         F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]

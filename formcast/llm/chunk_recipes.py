@@ -77,6 +77,10 @@ def _told_apart(chunked: DataFrame, chunks: DataFrame, clashes: DataFrame, recip
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` drops, all columns unchanged."""
-    dropped = exact_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that :func:`exact_duplicates` drops, all columns unchanged.
+
+    Rows are told apart by id and text, so a text of its own stays although its id is also that of a copy.
+    """
+    dropped = exact_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("of"), "text_sha256").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.sha2(normalized(F.col("text")), 256) == F.col("text_sha256"))
+    return docs.join(dropped, same, "left_anti").select(docs.columns)

@@ -93,8 +93,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col:
     however many documents have them. Null and empty texts have fingerprint zero and link like others.
     A document without id reaches the ids of others but lends none. Other columns are ignored.
     """
-    rows = stored(fingerprinted(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), words)
-                  .select("doc_id", "fingerprint"), "fingerprints")
+    return _grouped(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``fingerprint`` (long) and ``component_id`` of each row of ``docs``."""
+    rows = stored(fingerprinted(docs.select("doc_id", "text"), words)
+                  .select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"), "fingerprints")
     nodes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")),
                    "distinct-fingerprints")
     linked = stored(connected_components(near_links(nodes.select("fingerprint"), max_bits)), "near-groups")
@@ -104,11 +110,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col:
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = stored(placed.join(lowest, "root").select("fingerprint", "component_id"), "near-groups")
     return (rows.join(groups, "fingerprint", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_hash", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group, all columns unchanged."""
-    dropped = (near_duplicates(docs, words, max_bits).where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with only the smallest id of each near-duplicate group, all columns unchanged.
+
+    Rows are told apart by id and text, so a text of its own stays although its id is also that of a near copy.
+    Of a group without any id, all rows stay.
+    """
+    dropped = (_grouped(docs, words, max_bits).where("NOT doc_id <=> component_id")
+               .select(F.col("doc_id").alias("of"), "text_hash").distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_hash"))
+    return docs.join(dropped, same, "left_anti").select(docs.columns)

@@ -73,6 +73,15 @@ def test_near_duplicates_of_odd_texts(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("stage", [chunk_recipes.without_copies, simhash.one_of_each])
+def test_copies_go_by_id_and_text(spark, stage):
+    """Made-up rows: id 2 belongs to a copy and to a text of its own, and one copy has no id."""
+    copied, own, other = prose(50, 100), prose(51, 100), prose(52, 100)
+    rows = [(1, copied), (2, copied), (2, own), (None, copied), (None, other)]
+    got = stage(stored(spark.createDataFrame(rows, "doc_id long, text string"), "test")).collect()
+    assert {tuple(r) for r in got} == {(1, copied), (2, own), (None, other)} and len(got) == 3
+
+
 def test_components_of_long_chains(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 102), (102, 101), (100, 102)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

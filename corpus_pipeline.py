@@ -37,9 +37,14 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document, as little-endian unsigned 32-bit integers, and their number."""
-    rows = byte_pairs.encoded(docs.select("doc_id", "text"), byte_pairs.load_byte_pairs(spark))
-    return rows.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
+    """The token ids of each document, as little-endian unsigned 32-bit integers, and their number.
+
+    The ids are decoded again; ``restored`` says whether that gives the text, where null counts as empty.
+    """
+    pairs = byte_pairs.load_byte_pairs(spark)
+    rows = byte_pairs.decoded(byte_pairs.encoded(docs.select("doc_id", "text"), pairs), pairs)
+    return rows.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 STAGES = [

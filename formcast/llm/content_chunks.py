@@ -18,8 +18,9 @@ from formcast.llm.spans import referred, without_spans
 from formcast.llm.storage import stored
 from formcast.llm.text_blocks import text_blocks
 
-#: Chunks have 32 to 512 bytes, 64 on average: several lie whole within any passage of fifty words.
-LEAST_BYTES, MOST_BYTES, CUT_BITS = 32, 512, 5
+#: Chunks have 16 to 512 bytes, about 46 on average. Several lie whole within most passages of fifty words. What a
+#: passage has before its first and after its last shared cut stays, and a few passages that short are missed.
+LEAST_BYTES, MOST_BYTES, CUT_BITS = 16, 512, 5
 #: Shorter repeats, such as a licence line, stay.
 LEAST_RUN = 64
 #: A random number for each byte.
@@ -30,7 +31,7 @@ def chunk_ends(raw: bytes) -> Iterator[int]:
     """Where the chunks of a text end. No UTF-8 character is cut."""
     signs = np.frombuffer(raw, np.uint8)
     rolled = GEAR[signs]
-    for step in (1, 2, 4, 8, 16):  # after these, each place sums up the 32 bytes up to it
+    for step in (1, 2, 4):  # after these, each place sums up the 8 bytes up to it
         rolled[step:] += rolled[:-step].copy() << np.uint32(step)
     head = np.r_[signs[1:] & 0xC0 != 0x80, True]
     start = 0

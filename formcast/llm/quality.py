@@ -77,19 +77,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     chosen = bounded_sample(labels.where(F.col(label_col).isin(0, 1)), label_col, id_col, SAMPLE_PER_CLASS)
     chosen = chosen.select(F.col(id_col).alias("labelled"), F.col(label_col).alias("label"))
 
-    @F.arrow_udf("struct<at:array<int>,share:array<float>>")
+    # Packed, since the driver holds the examples of all passes: as lists, each number would be an object.
+    @F.arrow_udf("struct<at:binary,share:binary>")
     def features(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
             at, count = np.unique(np.concatenate([np.empty(0, np.uint64), *ngrams(text.as_py())]), return_counts=True)
-            rows.append({"at": at.astype(np.int32), "share": (SCALE * count / max(1, count.sum())).astype(np.float32)})
-        return pa.array(rows, pa.struct([("at", pa.list_(pa.int32())), ("share", pa.list_(pa.float32()))]))
+            share = SCALE * count / max(1, count.sum())
+            rows.append({"at": at.astype("<i4").tobytes(), "share": share.astype("<f4").tobytes()})
+        return pa.array(rows, pa.struct([("at", pa.binary()), ("share", pa.binary())]))
 
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
             .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
             .select(F.xxhash64("doc_id").alias("order"), "doc_id", "label", features("text").alias("x")).collect())
     rows.sort(key=lambda r: (r.order, r.doc_id, r.label))
-    return learned([(np.array(r.x["at"], np.int64), np.array(r.x["share"]), r.label) for r in rows])
+    return learned([(np.frombuffer(r.x["at"], "<i4"), np.frombuffer(r.x["share"], "<f4").astype(float), r.label)
+                    for r in rows])
 
 
 def scored(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", into: str = "score") -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import (byte_pairs, chunk_recipes, content_chunks, decontaminate, language_id, perspectives,
-                          quality, sharding, simhash, suffixes)
+from formcast.llm import (byte_pairs, centroids, chunk_recipes, content_chunks, decontaminate, language_id,
+                          perspectives, quality, sharding, simhash, suffixes, token_files, whitening)
+from formcast.session import run_folder
 from formcast.sources.tables import read_table
 
 
@@ -88,3 +91,39 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the bytes of 200-byte strings that occur more than once in the corpus."""
     return suffixes.without_repeated_strings(read_table(spark, folder, "documents"), 200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: The id that ends each document in the token files.
+END_OF_DOCUMENT = 2
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place among all token ids, and their checksum, from the files written."""
+    path = run_folder(spark, "token_files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, token_files.load_words(spark),
+                                  END_OF_DOCUMENT)
+    files = token_files.read_token_files(spark, path)
+    rows = files.select("doc_id", "part", "before", "n_tokens", token_files.ids_checksum().alias("ids_crc32"))
+    return token_files.with_start(rows, files).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 64-dimensional vector with its nearest of 16 centroids after three rounds, and how tight clusters are."""
+    first = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found, centres, totals = centroids.clustered(read_table(spark, folder, "embeddings"), "vec_id", "embedding", first,
+                                                 dims=64, clusters=16, rounds=3, scale=64.0)
+    inertia = sum(tightness for _, tightness in totals.values())
+    rows = [(at, tightness, inertia, hashlib.sha256(",".join(map(str, centres[at])).encode()).hexdigest())
+            for at, (_, tightness) in totals.items()]
+    known = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(known), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the eight directions in which the vectors vary most, one row for each."""
+    found = whitening.whitened(read_table(spark, folder, "embeddings"), "vec_id", "embedding", dims=64, components=8,
+                               scale=1024.0, offset=100_000)
+    return found.select("id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened",
+        "col.explained", "identity_error")

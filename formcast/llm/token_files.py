@@ -31,33 +31,50 @@ ORC_LAYOUT = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": 0.01,
 }
-CACHED_WORDS = 100_000
+#: Words of the older and of the newer half of a worker's cache.
+CACHED_WORDS = 200_000
 
 
 class EncodedWords(dict):
-    """Token ids of words as packed integers, worked out when first asked for."""
+    """Token ids of words as packed integers, worked out when first asked for.
+
+    Words asked for lately are kept: once this dictionary is full it becomes the older half of the cache.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.older = tokenizer, {}
+        self.added = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
 
     def __reduce__(self) -> tuple:
         return EncodedWords, (self.tokenizer,)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, np.int32).tobytes()
+        packed = self.older.get(word)
+        if packed is None:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            packed = np.array(ids, np.int32).tobytes()
+        self[word] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text. The vocabulary drops white space, so words can be encoded one by one."""
-        return b"".join(b"".join(map(self.__getitem__, block.split())) for block in text_blocks(text))
+        """The ids of a whole text.
+
+        The vocabulary drops white space, so words can be encoded one by one, and it ignores case except in added tokens.
+        """
+        out = []
+        for block in text_blocks(text):
+            lower = block.lower()
+            plain = not any(token in lower for token in self.added)
+            out.extend(map(self.__getitem__, (lower if plain else block).split()))
+        return b"".join(out)
 
 
 def load_words(spark: SparkSession, file: str | None = None) -> Shared:
-    """The vocabulary of a tokenizer file that ignores white space, sent once to each executor.
+    """The vocabulary of a tokenizer file that ignores white space and case, sent once to each executor.
 
     By default ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from formcast.llm import token_files
 
-TEXTS = ["It's  ten o'clock\n", None, "", " \t", "<|endoftext|>x <|startoftext|>", "İΣ ΣΑΣ é ́a",
+TEXTS = ["It's  ten o'clock\n", None, "", " \t", "<|endoftext|>x <|startoftext|>", "<|EndOfText|> A\u0301 A", "İΣ ΣΑΣ é ́a",
          "a b c\u0085d\x1ce", "漢字 1234 !?..", "word " * 40_000, "x" * 3000]
 
 
@@ -41,7 +41,7 @@ def test_starts_run_through_all_files(spark, written):
         assert r.start == before and r.n_tokens == len(r.token_ids)
         assert r.sum == crc32(struct.pack(f"<{len(r.token_ids)}I", *r.token_ids))
         before += r.n_tokens
-    assert [r.doc_id for r in got] == [None, 0, 0, *range(10, 100, 10)]
+    assert [r.doc_id for r in got] == [None, 0, 0, *range(10, 110, 10)]
 
 
 def test_readers_take_stripes_and_skip_by_id(spark, tmp_path, monkeypatch):

@@ -8,6 +8,8 @@ of rows by the smallest and largest id of each, then by Bloom filters.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -17,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from formcast.llm.shared import Shared
 from formcast.llm.text_blocks import text_blocks
@@ -31,8 +33,14 @@ ORC_LAYOUT = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": 0.01,
 }
+#: ASCII punctuation. At the end of a word it is encoded apart from a letter or digit before it.
+MARKS = string.punctuation.encode()
 #: Words of the older and of the newer half of a worker's cache.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+
+
+def packed_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return array("i", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
 
 class EncodedWords(dict):
@@ -44,6 +52,9 @@ class EncodedWords(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self.tokenizer, self.older = tokenizer, {}
+        #: For ASCII words in lower case, which normalising leaves as they are.
+        self.plain = Tokenizer.from_str(tokenizer.to_str())
+        self.plain.normalizer = normalizers.Sequence([])
         self.added = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
 
     def __reduce__(self) -> tuple:
@@ -55,21 +66,27 @@ class EncodedWords(dict):
             self.clear()
         packed = self.older.get(word)
         if packed is None:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            packed = np.array(ids, np.int32).tobytes()
+            stem = word.rstrip(MARKS)
+            if stem[-1:].isalnum() and len(stem) < len(word):
+                packed = self[stem] + self[word[len(stem):]]
+            else:
+                packed = packed_ids(self.plain if word.isascii() else self.tokenizer, word)
         self[word] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text.
 
-        The vocabulary drops white space, so words can be encoded one by one, and it ignores case except in added tokens.
+        The vocabulary drops white space and ignores case, so words can be encoded one by one in lower case. Only where
+        an added token may occur, a block of the text is encoded as it is.
         """
         out = []
         for block in text_blocks(text):
             lower = block.lower()
-            plain = not any(token in lower for token in self.added)
-            out.extend(map(self.__getitem__, (lower if plain else block).split()))
+            if any(token in lower for token in self.added):
+                out.append(packed_ids(self.tokenizer, block))
+            else:
+                out.extend(map(self.__getitem__, lower.split()))
         return b"".join(out)
 
 

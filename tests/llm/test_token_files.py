@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from formcast.llm import token_files
 
-TEXTS = ["It's  ten o'clock\n", None, "", " \t", "<|endoftext|>x <|startoftext|>", "<|EndOfText|> A\u0301 A", "İΣ ΣΑΣ é ́a",
+TEXTS = ["It's  ten o'clock, dogs'. 's 'sword x's), (a., \u00e9, \u00e9a.! 'll..\n", None, "", " \t", "<|endoftext|>x <|startoftext|>", "<|EndOfText|> A\u0301 A", "İΣ ΣΑΣ é ́a",
          "a b c\u0085d\x1ce", "漢字 1234 !?..", "word " * 40_000, "x" * 3000]
 
 

@@ -1,4 +1,4 @@
-"""Random-forest win model on MLlib, with its standardizer applied first."""
+"""Random-forest win model on MLlib; its first stage is the standardizer."""
 
 from __future__ import annotations
 
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast import spec
+from formcast.operators.standardizer import StandardizerModel
 
 DEFAULT_DEPTH = 5
 
 
-def forest_pipeline(features: Sequence[str] = spec.FEATURES, num_trees: int = spec.FOREST_TREES,
+def forest_stages(features: Sequence[str] = spec.FEATURES, num_trees: int = spec.FOREST_TREES,
                     seed: int = spec.FOREST_SEED, max_depth: int = DEFAULT_DEPTH,
-                    label: str = spec.LABEL) -> Pipeline:
-    """Assemble the (already standardized) features and grow the forest.
+                    label: str = spec.LABEL) -> list:
+    """Stages that assemble the (already standardized) features and grow the forest.
 
     Each split considers about the square root of the feature count.
     """
@@ -28,12 +29,13 @@ def forest_pipeline(features: Sequence[str] = spec.FEATURES, num_trees: int = sp
                                     featureSubsetStrategy="sqrt", maxDepth=max_depth, seed=seed,
                                     probabilityCol="probability", rawPredictionCol="raw",
                                     predictionCol="forest_prediction")
-    return Pipeline(stages=[assembler, forest])
+    return [assembler, forest]
 
 
-def fit_forest(train: DataFrame, **kwargs) -> PipelineModel:
+def fit_forest(train: DataFrame, scaler: StandardizerModel, **kwargs) -> PipelineModel:
+    """A pipeline that scales with the fitted standardizer and then scores with the forest."""
     label = kwargs.get("label", spec.LABEL)
-    return forest_pipeline(**kwargs).fit(train.withColumn(label, F.col(label).cast("double")))
+    return Pipeline(stages=[scaler, *forest_stages(**kwargs)]).fit(train.withColumn(label, F.col(label).cast("double")))
 
 
 def forest_probabilities(model: PipelineModel, table: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast import spec
@@ -19,9 +19,10 @@ from formcast.operators import form as form_ops
 from formcast.operators.pairing import distinct_matchups, pair_weekly_form
 from formcast.plans import model_store as store
 from formcast.plans.weekly import matchup_features, requested_form, shared_weeks_of, weekly_form_of
-from formcast.session import run_folder
+from formcast.session import kept_folder, run_folder
 from formcast.sources import extracts as ext
 from formcast.sources.match_log import read_match_log
+from formcast.sources.report_files import ReportFiles
 from formcast.sources.tables import read_table
 
 KEYS = ["blue", "red", "week_end"]
@@ -94,18 +95,30 @@ def report_text(df: DataFrame) -> DataFrame:
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
-    """One text file per matchup, under week_end=<date>/report_name=<MM-dd_BLUE_RED.txt>/."""
-    reports.select("week_end", "report_name", F.col("report").alias("value")) \
-        .repartition("week_end", "report_name") \
-        .write.mode("overwrite").partitionBy("week_end", "report_name").text(path)
+    """One text file per matchup, ``week_end=<date>/<MM-dd_BLUE_RED.txt>``, in place of any earlier one of that name.
+
+    A slash in a team's name is written as %2F. If names with underscores give two matchups of a week the same file
+    name, the second one has (2) before its ending.
+    """
+    same = Window.partitionBy("week_end", "report_name").orderBy("blue", "red")
+    number = F.row_number().over(same)
+    stem = F.replace(F.regexp_replace("report_name", r"\.txt$", ""), F.lit("/"), F.lit("%2F"))
+    name = F.concat(stem, F.when(number > 1, F.format_string(" (%d)", number)).otherwise(""), F.lit(".txt"))
+    reports.sparkSession.dataSource.register(ReportFiles)
+    reports.select(F.concat(F.lit("week_end="), F.col("week_end").cast("string")).alias("folder"), name.alias("name"),
+                   F.concat("report", F.lit("\n")).alias("text")) \
+        .write.format("report_files").mode("append").save(path)
 
 
 def matchup_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Both models' percents for each request's latest shared week, written as text."""
+    """Both models' percents for each request's latest shared week, written as text.
+
+    Reports go to ``out``, by default a folder kept for this data folder.
+    """
     pairs = distinct_matchups(read_table(spark, folder, "matchups"))
     weekly = written(requested_form(read_match_log(spark, folder), pairs), "weekly_form")
     reports = written(report_text(latest_forecast(spark, folder, pairs, weekly)), "matchup_forecasts")
-    write_reports(reports, out or run_folder(spark, "matchup_reports"))
+    write_reports(reports, out or kept_folder(spark, folder, "matchup_reports"))
     return reports.select("blue", "red", "week_end", "seq_blue_pct", "seq_red_pct",
                           "rf_blue_pct", "rf_red_pct", "report")
 

@@ -2,9 +2,8 @@
 
 Fitted artifacts are kept per input folder under the shared storage folder:
 
-    models/v<format>/<key>/training_table/     gameid, result, 48 features, split
     models/v<format>/<key>/linear/<version>/   standardizer, coefficients, loss history
-    models/v<format>/<key>/forest/<version>/   standardizer, MLlib pipeline
+    models/v<format>/<key>/forest/<version>/   MLlib pipeline, whose first stage is the standardizer
     models/v<format>/<key>/<kind>/LATEST       the committed version of each kind
 
 A version is written whole before LATEST names it, so a reader never sees a
@@ -32,7 +31,7 @@ from formcast.sources.match_log import read_match_log
 
 
 # Bumped whenever stored artifacts change meaning, so older stores are never read.
-STORE_FORMAT = "2"
+STORE_FORMAT = "3"
 
 
 def store_home(spark: SparkSession, folder: str) -> str:
@@ -49,14 +48,13 @@ def split_training_table(spark: SparkSession, folder: str) -> DataFrame:
 @dataclass
 class FittedLinear:
     model: linear_ops.LinearModel
-    scaling: dict
+    scaler: std_ops.StandardizerModel
     path: str = ""
 
 
 @dataclass
 class FittedForest:
     model: PipelineModel
-    scaling: dict
     path: str = ""
 
 
@@ -72,36 +70,36 @@ def _committed(spark: SparkSession, folder: str, kind: str) -> str | None:
     return read_marker(spark, f"{store_home(spark, folder)}/{kind}/LATEST")
 
 
-def fit_standardizer_on(table: DataFrame) -> DataFrame:
-    return std_ops.fit_standardizer(table.where(F.col("split") == "train"))
+def fit_scaler_on(table: DataFrame) -> std_ops.StandardizerModel:
+    """The standardizer of a split table's training rows."""
+    return std_ops.Standardizer().fit(table.where(F.col("split") == "train"))
 
 
 def fit_linear_on(table: DataFrame, **fit_args) -> FittedLinear:
     """The logistic model of a split training table, not saved."""
-    scaling = std_ops.standardizer_values(fit_standardizer_on(table))
-    scaled = std_ops.apply_standardizer(table, scaling).checkpoint(eager=True)
-    return FittedLinear(linear_ops.fit_logistic(scaled, **fit_args), scaling)
+    scaler = fit_scaler_on(table)
+    scaled = scaler.transform(table).checkpoint(eager=True)
+    return FittedLinear(linear_ops.fit_logistic(scaled, **fit_args), scaler)
 
 
-def save_linear_to(spark: SparkSession, fitted: FittedLinear, table: DataFrame, path: str) -> None:
-    """Save a logistic model and the standardizer of the split table that it was fitted on."""
-    std_ops.save_standardizer(fit_standardizer_on(table), f"{path}/standardizer")
+def save_linear_to(spark: SparkSession, fitted: FittedLinear, path: str) -> None:
+    """Save a logistic model with the standardizer that it was fitted with."""
+    fitted.scaler.write().session(spark).save(f"{path}/standardizer")
     linear_ops.save_linear(fitted.model, spark, path)
 
 
 def train_linear(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedLinear:
     """Fit the standardizer and the logistic model, save both and commit them."""
-    table = split_training_table(spark, folder) if table is None else table
-    fitted = fit_linear_on(table, **fit_args)
+    fitted = fit_linear_on(split_training_table(spark, folder) if table is None else table, **fit_args)
     fitted.path = _new_version(spark, folder, "linear")
-    save_linear_to(spark, fitted, table, fitted.path)
+    save_linear_to(spark, fitted, fitted.path)
     _commit(spark, folder, "linear", fitted.path)
     return fitted
 
 
 def load_linear_from(spark: SparkSession, path: str) -> FittedLinear:
-    stats = std_ops.load_standardizer(spark, f"{path}/standardizer")
-    return FittedLinear(linear_ops.load_linear(spark, path), std_ops.standardizer_values(stats), path)
+    scaler = std_ops.StandardizerModel.read().session(spark).load(f"{path}/standardizer")
+    return FittedLinear(linear_ops.load_linear(spark, path), scaler, path)
 
 
 def saved_linear(spark: SparkSession, folder: str) -> FittedLinear:
@@ -113,30 +111,25 @@ def saved_linear(spark: SparkSession, folder: str) -> FittedLinear:
 
 def fit_forest_on(table: DataFrame, **fit_args) -> FittedForest:
     """The forest of a split training table, not saved."""
-    scaling = std_ops.standardizer_values(fit_standardizer_on(table))
-    train = std_ops.apply_standardizer(table.where(F.col("split") == "train"), scaling)
-    return FittedForest(forest_ops.fit_forest(train, **fit_args), scaling)
+    return FittedForest(forest_ops.fit_forest(table.where(F.col("split") == "train"), fit_scaler_on(table), **fit_args))
 
 
-def save_forest_to(fitted: FittedForest, table: DataFrame, path: str) -> None:
-    """Save a forest and the standardizer of the split table that it was fitted on."""
-    std_ops.save_standardizer(fit_standardizer_on(table), f"{path}/standardizer")
-    fitted.model.write().overwrite().save(f"{path}/model")
+def save_forest_to(spark: SparkSession, fitted: FittedForest, path: str) -> None:
+    """Save a forest; its standardizer is part of it."""
+    fitted.model.write().session(spark).save(f"{path}/model")
 
 
 def train_forest(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedForest:
     """Fit the standardizer and the forest, save both and commit them."""
-    table = split_training_table(spark, folder) if table is None else table
-    fitted = fit_forest_on(table, **fit_args)
+    fitted = fit_forest_on(split_training_table(spark, folder) if table is None else table, **fit_args)
     fitted.path = _new_version(spark, folder, "forest")
-    save_forest_to(fitted, table, fitted.path)
+    save_forest_to(spark, fitted, fitted.path)
     _commit(spark, folder, "forest", fitted.path)
     return fitted
 
 
 def load_forest_from(spark: SparkSession, path: str) -> FittedForest:
-    stats = std_ops.load_standardizer(spark, f"{path}/standardizer")
-    return FittedForest(PipelineModel.read().session(spark).load(f"{path}/model"), std_ops.standardizer_values(stats), path)
+    return FittedForest(PipelineModel.read().session(spark).load(f"{path}/model"), path)
 
 
 def saved_forest(spark: SparkSession, folder: str) -> FittedForest:
@@ -148,15 +141,12 @@ def saved_forest(spark: SparkSession, folder: str) -> FittedForest:
 
 def linear_scores(fitted: FittedLinear, table: DataFrame, keep: list[str]) -> DataFrame:
     """keep columns plus p_blue under the linear model."""
-    scaled = std_ops.apply_standardizer(table, fitted.scaling)
-    return scaled.select(*keep, fitted.model.probability().alias("p_blue"))
+    return fitted.scaler.transform(table).select(*keep, fitted.model.probability().alias("p_blue"))
 
 
 def forest_scores(fitted: FittedForest, table: DataFrame, keep: list[str]) -> DataFrame:
     """keep columns plus p_red and p_blue under the forest."""
-    scaled = std_ops.apply_standardizer(table, fitted.scaling)
-    scored = forest_ops.forest_probabilities(fitted.model, scaled)
-    return scored.select(*keep, "p_red", "p_blue")
+    return forest_ops.forest_probabilities(fitted.model, table).select(*keep, "p_red", "p_blue")
 
 
 def scores_of_both(linear: FittedLinear, forest: FittedForest, table: DataFrame, keep: list[str]) -> DataFrame:

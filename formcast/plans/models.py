@@ -7,8 +7,9 @@ MLlib forest.  Both read standardized features fitted on training rows only.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from formcast.session import run_folder
 from formcast.sources.match_log import read_match_log
 
 SCORE_KEYS = ["gameid", spec.LABEL]
+#: Forests that tuning fits at the same time.
+FITS_AT_A_TIME = 4
 
 
 def _split_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,28 +57,25 @@ def majority_class_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardizer_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Centre and population scale of each model feature, from training rows only."""
-    return store.fit_standardizer_on(_split_table(spark, folder))
+    return std_ops.fit_standardizer(_split_table(spark, folder).where("split = 'train'"))
 
 
-def _scaled_holdout(table: DataFrame, stats: DataFrame) -> DataFrame:
-    values = std_ops.standardizer_values(stats)
-    holdout = table.where(F.col("split") == "holdout").select("gameid", spec.LABEL, *spec.FEATURES)
-    return std_ops.apply_standardizer(holdout, values)
+def _scaled_holdout(table: DataFrame, scaler: std_ops.StandardizerModel) -> DataFrame:
+    return scaler.transform(table.where("split = 'holdout'").select("gameid", spec.LABEL, *spec.FEATURES))
 
 
 def apply_standardizer(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout games with every feature scaled by statistics fitted on training rows."""
     table = _split_table(spark, folder)
-    return _scaled_holdout(table, store.fit_standardizer_on(table))
+    return _scaled_holdout(table, store.fit_scaler_on(table))
 
 
 def scaler_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted standardizer, load it in a fresh session and scale the holdout."""
     table = _split_table(spark, folder)
-    path = f"{run_folder(spark, 'standardizer')}/standardizer"
-    std_ops.save_standardizer(store.fit_standardizer_on(table), path)
-    loaded = std_ops.load_standardizer(spark.newSession(), path)
-    return _scaled_holdout(table, loaded)
+    path = run_folder(spark, "standardizer")
+    store.fit_scaler_on(table).write().session(spark).save(path)
+    return _scaled_holdout(table, std_ops.StandardizerModel.read().session(spark.newSession()).load(path))
 
 
 def _holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +88,9 @@ def _with_prediction(df: DataFrame) -> DataFrame:
 
 def train_linear_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and commit the logistic model; return its holdout scores."""
-    fitted = store.train_linear(spark, folder)
-    return _with_prediction(store.linear_scores(fitted, _holdout(spark, folder), SCORE_KEYS))
+    table = store.split_training_table(spark, folder)
+    fitted = store.train_linear(spark, folder, table)
+    return _with_prediction(store.linear_scores(fitted, table.where("split = 'holdout'"), SCORE_KEYS))
 
 
 def loss_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +131,9 @@ def early_stop_step(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and commit the 500-tree forest; return its holdout scores."""
-    fitted = store.train_forest(spark, folder)
-    scored = store.forest_scores(fitted, _holdout(spark, folder), SCORE_KEYS)
+    table = store.split_training_table(spark, folder)
+    fitted = store.train_forest(spark, folder, table)
+    scored = store.forest_scores(fitted, table.where("split = 'holdout'"), SCORE_KEYS)
     return scored.select(*SCORE_KEYS, "p_blue", "p_red",
                          (F.col("p_blue") > F.col("p_red")).cast("int").alias("prediction"))
 
@@ -159,8 +161,8 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     table = store.split_training_table(spark, folder)
     linear, forest = store.fit_linear_on(table), store.fit_forest_on(table)
     out = run_folder(spark, "model_roundtrip")
-    store.save_linear_to(spark, linear, table, f"{out}/linear")
-    store.save_forest_to(forest, table, f"{out}/forest")
+    store.save_linear_to(spark, linear, f"{out}/linear")
+    store.save_forest_to(spark, forest, f"{out}/forest")
     fresh = spark.newSession()
     reloaded = {"sequential": (linear, store.load_linear_from(fresh, f"{out}/linear")),
                 "random_forest": (forest, store.load_forest_from(fresh, f"{out}/forest"))}
@@ -195,20 +197,19 @@ def tune_forest_size(spark: SparkSession, folder: str, sizes=spec.FOREST_SIZES,
                      folds: int = 5) -> DataFrame:
     """Five-fold cross-validated accuracy of forests of each size, and the best size."""
     table = store.split_training_table(spark, folder)
-    scaling = std_ops.standardizer_values(store.fit_standardizer_on(table))
-    train = std_ops.apply_standardizer(table.where(F.col("split") == "train"), scaling)
-    train = with_folds(train, k=folds).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double"))
-    train = train.checkpoint(eager=True)
-    pipeline = forest_ops.forest_pipeline()
-    forest = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(forest.numTrees, list(sizes)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=spec.LABEL,
-                                                  predictionCol="forest_prediction",
-                                                  metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=4, seed=spec.FOREST_SEED)
-    fitted = cv.fit(train)
-    rows = [(int(pm[forest.numTrees]), float(acc)) for pm, acc in zip(grid, fitted.avgMetrics)]
+    train = store.fit_scaler_on(table).transform(table.where("split = 'train'"))
+    train = with_folds(train, k=folds).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")).checkpoint(eager=True)
+
+    def accuracy(run: tuple[int, int]) -> float:
+        size, fold = run
+        fitted = Pipeline(stages=forest_ops.forest_stages(num_trees=size)).fit(train.where(F.col("fold") != fold))
+        right = (F.col("forest_prediction") == F.col(spec.LABEL)).cast("double")
+        return fitted.transform(train.where(F.col("fold") == fold)).agg(F.avg(right)).first()[0] or 0.0
+
+    runs = [(size, fold) for size in sizes for fold in range(folds)]
+    with ThreadPoolExecutor(FITS_AT_A_TIME) as pool:
+        scores = dict(zip(runs, pool.map(accuracy, runs)))
+    rows = [(size, sum(scores[size, fold] for fold in range(folds)) / folds) for size in sizes]
     best = max(rows, key=lambda r: (r[1], -r[0]))[0]
     return spark.createDataFrame([(n, a, n == best) for n, a in rows],
                                  "num_trees int, mean_accuracy double, best boolean")

@@ -67,6 +67,11 @@ def data_key(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+def kept_folder(spark: SparkSession, folder: str, job: str) -> str:
+    """The folder in which a job keeps its output for an input folder, the same on every run."""
+    return workspace(spark, "kept", job, data_key(folder))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's file system."""
     jvm = spark.sparkContext._jvm

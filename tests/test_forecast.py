@@ -50,11 +50,9 @@ def test_report_uses_red_rows_and_writes_one_file_per_matchup(spark, series, tmp
         assert lines[0] == f"Last Week of Full Data: {label}"
         assert lines[1] == (f"Sequential model predictions for win: {r.blue} ({r.seq_blue_pct}%), "
                             f"{r.red} ({r.seq_red_pct}%)")
-        folder_name = os.path.join(out, f"week_end={r.week_end}",
-                                   f"report_name={label}_{r.blue}_{r.red}.txt")
-        parts = [p for p in os.listdir(folder_name) if p.startswith("part-")]
-        text = "".join(open(os.path.join(folder_name, p)).read() for p in parts)
-        assert text.rstrip("\n") == r.report
+        with open(os.path.join(out, f"week_end={r.week_end}", f"{label}_{r.blue}_{r.red}.txt")) as file:
+            assert file.read() == r.report + "\n"
+    assert sum(len(files) for _, _, files in os.walk(out)) == len(reports)
 
 
 def test_rematch_keys(spark):

@@ -25,6 +25,15 @@ def test_scaler_uses_population_deviation(spark):
     assert row.c == 2.0    # constant in training: x - mean, scale 1
 
 
+def test_saved_scaler_is_the_fitted_one(spark, tmp_path):
+    rows = spark.createDataFrame([(k / 7, 1e9 + k / 3) for k in range(50)], "a double, b double").repartition(5)
+    fitted = std_ops.Standardizer(["a", "b"]).fit(rows)
+    fitted.write().save(str(tmp_path / "scaler"))
+    loaded = std_ops.StandardizerModel.load(str(tmp_path / "scaler"))
+    assert loaded.values() == fitted.values()
+    assert loaded.transform(rows).collect() == fitted.transform(rows).collect()
+
+
 def test_early_stop_example():
     losses = [.70, .65, .60, .61, .60, .62, .63, .64, .50]
     assert early_stop(losses) == (3, 8)

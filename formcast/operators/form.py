@@ -54,8 +54,9 @@ def sequenced_games(log: DataFrame, metrics: Sequence[str], required: Sequence[s
     """Complete, de-duplicated team rows numbered 1..n per team in game order.
 
     ``required`` lists the columns that must be non-null (besides team name and
-    start time); ``keep`` lists extra columns to carry.  With ``parsed_time`` the
-    start time must also parse, and ``game_time`` and ``week_end`` are added.
+    start time); ``keep`` lists extra columns to carry.  With ``parsed_time``,
+    ``game_time`` and ``week_end`` are added, null where the start time does not parse;
+    ``required`` may list ``game_time``.
     Adds ``seq`` and ``games`` (the team's number of rows).
     """
     carried = list(dict.fromkeys(["gameid", "participantid", "teamname", "date", *keep]))
@@ -64,7 +65,6 @@ def sequenced_games(log: DataFrame, metrics: Sequence[str], required: Sequence[s
     rows = team_rows(log).select(*cols)
     if parsed_time:
         rows = rows.withColumn("game_time", parse_game_time(F.col("date")))
-        required = ["game_time", *required]
     rows = rows.where(all_present(("teamname", "date", *required, *metrics)))
     rows = rows.withColumn("_day", F.substring("date", 1, 10))
     rows = distinct_within(rows, [ENTITY, "_day"], ["gameid", "participantid"])
@@ -151,7 +151,7 @@ def weekly_form(current: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS)
     games per week never lands whole in one task.
     """
     values = spec.form_columns(metrics)
-    picked = current.groupBy(ENTITY, "week_end").agg(
+    picked = current.where(F.col("week_end").isNotNull()).groupBy(ENTITY, "week_end").agg(
         F.max_by(F.struct(F.col("gameid").alias("last_gameid"), *values),
                  F.struct("game_time", "gameid", "participantid")).alias("_last"))
     return picked.select(ENTITY, "week_end", "_last.*")

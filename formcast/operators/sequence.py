@@ -10,6 +10,8 @@ single team can hold a large share of all games.  These operators never do that:
   rows, copies the last rows of every block into the next one as a halo, and
   runs the sliding window per (entity, block).  Every task sees at most
   ``block`` rows plus the halo, and the result is exact.
+* ``number_all`` numbers all rows 1..n in one order: they are dealt out in ranges
+  of it, stored once, and each range starts after the sizes of those before it.
 """
 
 from __future__ import annotations
@@ -99,3 +101,20 @@ def rolling_stats(df: DataFrame, entity: str, seq: str, metrics: Sequence[str],
     return (spread.select("*", *stats)
             .where(~F.col("_halo") & (F.col(seq) >= min_seq))
             .drop("_halo", "_block"))
+
+
+def number_all(df: DataFrame, order: Sequence[Column | str], path: str, number: str = "row_id") -> DataFrame:
+    """Add ``number`` = 1..n over all rows in ``order``, whose values should differ for a stable result.
+
+    The ranges are stored at ``path``, so that counting and numbering see the same ones.
+    """
+    # The id of a row holds its partition in the upper bits and its place there in the lower 33.
+    df.repartitionByRange(*order).sortWithinPartitions(*order) \
+        .withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").count()
+    starts = sizes.select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    place = F.col("_at").bitwiseAND((1 << 33) - 1)
+    return ranged.join(starts, "_range").withColumn(number, F.col("_start") + place + 1) \
+        .drop("_range", "_start", "_at")

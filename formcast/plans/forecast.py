@@ -18,6 +18,7 @@ from formcast.functions.time import parse_game_time, week_label
 from formcast.operators import form as form_ops
 from formcast.operators.pairing import distinct_matchups, pair_weekly_form
 from formcast.plans import model_store as store
+from formcast.plans.teams import meetings
 from formcast.plans.weekly import matchup_features, requested_form, shared_weeks_of, weekly_form_of
 from formcast.session import kept_folder, run_folder
 from formcast.sources import extracts as ext
@@ -67,17 +68,20 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def percents_of(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Whole percents of both models for both teams. Red's is the forest's own, and Blue's is what is left of 100."""
+    seq_blue, rf_red = truncated_percent(F.col("seq_p")), truncated_percent(F.col("rf_p0"))
+    return scored.select(*keys, seq_blue.alias("seq_blue_pct"), (100 - seq_blue).alias("seq_red_pct"),
+                         (100 - rf_red).alias("rf_blue_pct"), rf_red.alias("rf_red_pct"))
+
+
 def latest_forecast(spark: SparkSession, folder: str, pairs: DataFrame, weekly: DataFrame) -> DataFrame:
     """Both saved models' percents for each pair at its latest shared week.
 
     The week is found from keys alone, so only one row of a pair is built and scored.
-    Red's percent is the model's, and Blue's is what is left of 100.
     """
     latest = shared_weeks_of(pairs, weekly).drop("shared_weeks")
-    scored = score_both(spark, folder, pair_weekly_form(latest, weekly), latest.columns)
-    seq_blue, rf_red = truncated_percent(F.col("seq_p")), truncated_percent(F.col("rf_p0"))
-    return scored.select(*latest.columns, seq_blue.alias("seq_blue_pct"), (100 - seq_blue).alias("seq_red_pct"),
-                         (100 - rf_red).alias("rf_blue_pct"), rf_red.alias("rf_red_pct"))
+    return percents_of(score_both(spark, folder, pair_weekly_form(latest, weekly), latest.columns), latest.columns)
 
 
 def report_text(df: DataFrame) -> DataFrame:
@@ -154,29 +158,59 @@ def rematch_forecast(spark: SparkSession, folder: str) -> DataFrame:
         "rf_blue_pct", "rf_red_pct")
 
 
+def form_by_extract(log_df: DataFrame, delivered: DataFrame, days: list[dt.date], pairs: DataFrame) -> DataFrame:
+    """Weekly form of the teams in ``pairs``, from the log as each of the given extract dates left it.
+
+    The log's history is read once. A row counts for every date on which it held and that is after its game, and a
+    team counts once for each date: the date is part of the team while games are numbered and averaged.
+    """
+    columns = [*ext.IDENTITY, "position", "teamname", "date", *spec.MODEL_METRICS]
+    asked = pairs.select(F.explode(F.array("blue", "red")).alias("teamname")).distinct()
+    game_day = F.to_date(parse_game_time(F.col("date")))
+    rows = ext.history(log_df.select(*columns), delivered.select(*columns, "extract_date")) \
+        .join(asked, "teamname", "left_semi") \
+        .select(*columns, F.explode(F.filter(ext.dates_held(days), lambda day: day > game_day)).alias("extract_date"))
+    form = weekly_form_of(rows.withColumn("teamname", F.struct("extract_date", "teamname")))
+    return form.select("teamname.*", *[c for c in form.columns if c != "teamname"])
+
+
 def forecast_by_extract(spark: SparkSession, folder: str, extract_date: dt.date | None = None,
                         pair: tuple[str, str] | None = None) -> DataFrame:
     """Forecasts of requested matchups from the log as each dated extract left it.
 
     Games dated on or after an extract are left out of its log. ``extract_date`` asks for one extract
-    and ``pair`` for one (blue, red), requested or not. The form after each extract is stored before
-    the next one is read, and all are scored together.
+    and ``pair`` for one (blue, red), requested or not.
     """
-    columns = [*ext.IDENTITY, "position", "teamname", "date", *spec.MODEL_METRICS]
-    log_df = read_match_log(spark, folder).select(*columns)
-    delivered = ext.read_extracts(spark, folder).select(*columns, "extract_date")
+    delivered = ext.read_extracts(spark, folder)
     if pair:
         pairs = spark.createDataFrame([pair], "blue string, red string")
     else:
         pairs = distinct_matchups(read_table(spark, folder, "matchups"))
-    path = run_folder(spark, "form_by_extract")
-    for day in [extract_date] if extract_date else ext.extract_dates(delivered):
-        known = ext.upsert(log_df, delivered.where(F.col("extract_date") <= F.lit(day)))
-        earlier = known.where(parse_game_time(F.col("date")) < F.lit(day))
-        requested_form(earlier, pairs).withColumn("extract_date", F.lit(day)) \
-            .write.mode("append").parquet(path)
-    weekly = spark.read.parquet(path)
-    return latest_forecast(spark, folder, pairs, weekly)
+    days = [extract_date] if extract_date else ext.extract_dates(delivered)
+    form = form_by_extract(read_match_log(spark, folder), delivered, days, pairs)
+    return latest_forecast(spark, folder, pairs, written(form, "form_by_extract"))
+
+
+def forecast_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """What the saved models would have said before each meeting of two teams, and how it ended.
+
+    A forecast uses the latest week in which both teams have form and that ended by the day of the game, so it knows
+    no game of that day or later. Teams have at most one row a week, so their weeks travel as one list each.
+    """
+    log_df = read_match_log(spark, folder)
+    weekly = written(weekly_form_of(log_df), "weekly_form")
+    weeks = weekly.groupBy("teamname").agg(F.collect_set("week_end").alias("weeks"))
+    blue, red = (weeks.select(F.col("teamname").alias(side), F.col("weeks").alias(f"{side}_weeks")) for side in ("blue", "red"))
+    day = F.to_date(parse_game_time(F.col("date")))
+    known = F.filter(F.array_intersect("blue_weeks", "red_weeks"), lambda week: week <= day)
+    games = written(meetings(log_df).join(blue, "blue").join(red, "red").select(
+        "gameid", "blue", "red", F.array_max(known).alias("week_end"), F.col("blue_won").cast("int").alias(spec.LABEL))
+        .where("week_end IS NOT NULL"), "meetings")
+    features = pair_weekly_form(games.select(*KEYS).distinct(), weekly)
+    forecasts = percents_of(score_both(spark, folder, features, KEYS), KEYS)
+    seen = store.split_training_table(spark, folder).where("split = 'train'").select("gameid", F.lit(True).alias("seen"))
+    return games.join(forecasts, KEYS).join(seen, "gameid", "left").select(
+        "gameid", *KEYS, "seq_blue_pct", "rf_blue_pct", spec.LABEL, F.coalesce("seen", F.lit(False)).alias("in_training"))
 
 
 # Reference SQL (DuckDB): each pair's latest meeting.

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast import spec
-from formcast.operators.split import with_split
+from formcast.operators.bands import clipped_log_loss_term
+from formcast.operators.sequence import number_all
+from formcast.operators.split import among_first, hash_order, with_exact_split, with_split
 from formcast.plans import model_store as store
 from formcast.plans.extracts import log_extract_upsert
 from formcast.plans.forecast import matchup_report, written
@@ -42,6 +46,70 @@ def accuracy_report(scored: DataFrame) -> DataFrame:
         .select("model", "games", "accuracy", "majority_share")
 
 
+def both_losses(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and model: model, games, accuracy and log_loss."""
+    blue = F.col(spec.LABEL).cast("double")
+    right = {"sequential": F.col("seq_p") > 0.5, "random_forest": F.col("rf_p1") > F.col("rf_p0")}
+    chance = {"sequential": F.col("seq_p"), "random_forest": F.col("rf_p1")}
+    totals = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("games"), *[
+        F.struct(F.lit(model).alias("model"), F.avg((right[model] == (blue == 1)).cast("double")).alias("accuracy"),
+                 F.avg(clipped_log_loss_term(chance[model], blue)).alias("log_loss")).alias(model)
+        for model in spec.MODEL_NAMES])
+    return totals.select(*by, "games", F.inline(F.array(*spec.MODEL_NAMES)))
+
+
+def learning_curve(spark: SparkSession, folder: str, shares: Sequence[float] = (0.125, 0.25, 0.5, 1.0)) -> DataFrame:
+    """Both models' accuracy on the same holdout games after training on growing shares of the others.
+
+    A fifth of all games, rounded up, is held out, and a smaller training set is part of every larger one. The models
+    are not saved. Scores are null where the training games all ended alike.
+    """
+    table = written(with_exact_split(training_table(read_match_log(spark, folder))), "learning_curve")
+    holdout, others = (table.where(F.col("split") == split) for split in ("holdout", "train"))
+    games, wins = holdout.agg(F.count(F.lit(1)), F.avg(F.col(spec.LABEL).cast("double"))).first()
+    known = others.count()
+    sizes = [math.ceil(share * known) for share in shares]
+    rows = []
+    for share, size, first in zip(shares, sizes, among_first(others, sizes)):
+        train = written(others.where(first).union(holdout), "learning_curve")
+        scores = {}
+        if games and train.where("split = 'train'").select(spec.LABEL).distinct().count() > 1:
+            scored = scored_by_new_models(train, holdout)
+            scores = {r.model: (r.accuracy, r.log_loss) for r in both_losses(scored).collect()}
+        rows += [(float(share), model, size, games, *scores.get(model, (None, None)), None if wins is None else max(wins, 1 - wins))
+                 for model in spec.MODEL_NAMES]
+    return spark.createDataFrame(rows, "share double, model string, train_games long, holdout_games long, "
+                                       "accuracy double, log_loss double, majority_share double")
+
+
+def metric_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much worse the saved models forecast the holdout games when a metric is taken from another game.
+
+    The games form a ring in hash order, and each takes the metric's four inputs from the next one. All scrambled
+    copies are scored in one pass.
+    """
+    linear, forest = store.saved_linear(spark, folder), store.saved_forest(spark, folder)
+    holdout = store.split_training_table(spark, folder).where("split = 'holdout'").withColumn("h", hash_order(F.col("gameid")))
+    ring = written(number_all(holdout, ["h", "gameid"], run_folder(spark, "ring"), "place"), "ring")
+    n = ring.count()
+    following = ring.select(F.when(F.col("place") == 1, n).otherwise(F.col("place") - 1).alias("place"),
+                            *[F.col(f).alias(f"next_{f}") for f in spec.FEATURES])
+    copies = F.explode(F.array(F.lit(""), *map(F.lit, spec.MODEL_METRICS))).alias("metric")
+    pairs = ring.join(following, "place").select("*", copies)
+    mixed = pairs.select(*KEYS, "metric", *[
+        F.when(F.col("metric") == re.sub("_(mean|std)_(blue|red)$", "", f), F.col(f"next_{f}")).otherwise(F.col(f)).alias(f)
+        for f in spec.FEATURES])
+    losses = both_losses(store.scores_of_both(linear, forest, mixed, [*KEYS, "metric"]), ["metric"])
+    whole = losses.where("metric = ''").drop("metric")
+    scrambled = losses.where("metric <> ''").select("metric", "model", F.col("accuracy").alias("scrambled_accuracy"),
+                                                    F.col("log_loss").alias("scrambled_log_loss"))
+    importance = F.col("scrambled_log_loss") - F.col("log_loss")
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"), "metric"))
+    return scrambled.join(whole, "model").withColumn("importance", importance).select(
+        "model", "metric", "games", "accuracy", "log_loss", "scrambled_accuracy", "scrambled_log_loss", "importance",
+        rank.alias("importance_rank"))
+
+
 def form_window_sensitivity(spark: SparkSession, folder: str,
                             windows: tuple[int, ...] = spec.WINDOWS_COMPARED) -> DataFrame:
     """Both models' holdout accuracy for form over different numbers of games.

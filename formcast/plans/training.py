@@ -39,7 +39,7 @@ def team_games(spark: SparkSession, folder: str) -> DataFrame:
 def game_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's complete games numbered 1..n in time order, with n as games."""
     log_df = read_match_log(spark, folder)
-    games = form_ops.sequenced_games(log_df, spec.METRICS, required=("side", spec.LABEL),
+    games = form_ops.sequenced_games(log_df, spec.METRICS, required=("game_time", "side", spec.LABEL),
                                      keep=("side", spec.LABEL), parsed_time=True)
     return games.select("gameid", F.col("participantid").cast("int").alias("participantid"),
                         "teamname", "seq", "games")

@@ -115,13 +115,12 @@ CURRENT_ROLLING_FORM_SQL = f"""
 WITH kept AS (
   SELECT DISTINCT gameid, participantid, teamname, date, {listing(spec.MODEL_METRICS)}
   FROM match_log
-  WHERE position = 'team' AND teamname IS NOT NULL AND try_strptime(date, {_FMT}) IS NOT NULL
-    AND {not_null(spec.MODEL_METRICS)}
+  WHERE position = 'team' AND teamname IS NOT NULL AND date IS NOT NULL AND {not_null(spec.MODEL_METRICS)}
 ), numbered AS (
   SELECT *, row_number() OVER (PARTITION BY teamname ORDER BY date, gameid, participantid) AS seq
   FROM kept
 ), form AS (
-  SELECT gameid, participantid, teamname, strptime(date, {_FMT}) AS game_time, seq,
+  SELECT gameid, participantid, teamname, try_strptime(date, {_FMT}) AS game_time, seq,
     {rolling(spec.MODEL_METRICS, _CURRENT_WINDOW)}
   FROM numbered
 )
@@ -134,7 +133,7 @@ WEEKLY_TEAM_FORM_SQL = f"""
 WITH cur AS ({CURRENT_ROLLING_FORM_SQL}), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY teamname, week_end
                                ORDER BY game_time DESC, gameid DESC, participantid DESC) AS rn
-  FROM cur
+  FROM cur WHERE week_end IS NOT NULL
 )
 SELECT teamname, week_end, gameid AS last_gameid, {listing(spec.form_columns())}
 FROM ranked WHERE rn = 1

@@ -8,8 +8,9 @@ delivered keep their match-log row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.sources.tables import read_table
@@ -51,6 +52,24 @@ def upsert(log_df: DataFrame, extracts: DataFrame) -> DataFrame:
     return latest.select(*IDENTITY, "_v.*").select(*cols)
 
 
+def history(log_df: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Every version of every identity with the time it held: from ``valid_from`` until before ``valid_until``.
+
+    A version starts with its delivery and ends with the next one, if any, so the log as of a date is one filter. The
+    log's own rows hold from the start. Of exact copies in one delivery only one holds for any time.
+    """
+    by_date = Window.partitionBy(*IDENTITY).orderBy("extract_date")
+    return versions(log_df, extracts).withColumn("valid_until", F.lead("extract_date").over(by_date)) \
+        .withColumnRenamed("extract_date", "valid_from")
+
+
+def dates_held(days: Sequence[dt.date]) -> Column:
+    """Those of the given dates on which a row of the history held, as an array."""
+    until = F.col("valid_until")
+    return F.filter(F.array(*map(F.lit, days)).cast("array<date>"),
+                    lambda day: (day >= F.col("valid_from")) & (until.isNull() | (day < until)))
+
+
 def change_log(log_df: DataFrame, extracts: DataFrame) -> DataFrame:
     """Classify each delivered row as new, changed or unchanged against the state before it.
 

@@ -1,6 +1,8 @@
 """The corpus pipeline: from raw documents to token ids, each stage working on what the one before kept.
 
-Stages take the documents and the data folder, whose other tables they may read.
+Stages take the documents and the data folder, whose other tables they may read. All but the last return the rows they
+keep with all columns as they were, whatever the columns' names. Null texts count as empty. Rows may lack an id, share one
+or be given twice: copies are told apart by id and text. A table without rows stays one.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm import byte_pairs, chunk_recipes, decontaminate, quality, simhash
+from formcast.llm.columns import put_back, set_apart
 from formcast.llm.storage import stored
 from formcast.sources.tables import read_table
 
@@ -16,24 +19,24 @@ from formcast.sources.tables import read_table
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, does not reject."""
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
-    return quality.scored(docs, model, into="quality_score").where(
-        F.col("quality_score") >= quality.THRESHOLD).select(docs.columns)
+    scored = quality.scored(set_apart(docs), model, into="quality_score")
+    return put_back(scored.where(F.col("quality_score") >= quality.THRESHOLD), docs.columns)
 
 
 def no_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return chunk_recipes.without_copies(docs)
+    return put_back(chunk_recipes.without_copies(set_apart(docs)), docs.columns)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return simhash.one_of_each(docs, words=3, max_bits=3)
+    return put_back(simhash.one_of_each(set_apart(docs), words=3, max_bits=3), docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
-    found = decontaminate.with_leaks(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    found = decontaminate.with_leaks(set_apart(docs), read_table(spark, folder, "benchmark"))
+    return put_back(found.where(F.size("leaks") == 0), docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

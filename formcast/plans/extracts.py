@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.session import run_folder
+from formcast.session import kept_folder
 from formcast.sources import extracts as ext
 from formcast.sources.match_log import read_match_log
 
@@ -42,8 +42,11 @@ def snapshot_report(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_ingest(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """Archive each extract whole as a dated snapshot; report what each one holds."""
-    archive = archive or run_folder(spark, "snapshots")
+    """Archive each extract whole as a dated snapshot; report what each one holds.
+
+    By default the archive is a folder kept for this data folder. Only the dates delivered are replaced there.
+    """
+    archive = archive or kept_folder(spark, folder, "snapshots")
     archive_snapshots(ext.read_extracts(spark, folder), archive)
     return snapshot_report(spark.read.parquet(archive))
 

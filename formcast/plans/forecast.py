@@ -17,12 +17,14 @@ from formcast.functions.percent import truncated_percent, zone
 from formcast.functions.time import parse_game_time, week_label
 from formcast.operators import form as form_ops
 from formcast.operators.pairing import distinct_matchups, pair_weekly_form
+from formcast.operators.split import with_split
 from formcast.plans import model_store as store
 from formcast.plans.teams import meetings
+from formcast.plans.training import training_table
 from formcast.plans.weekly import matchup_features, requested_form, shared_weeks_of, weekly_form_of
 from formcast.session import kept_folder, run_folder
 from formcast.sources import extracts as ext
-from formcast.sources.match_log import read_match_log
+from formcast.sources.match_log import read_match_log, read_match_log_csv
 from formcast.sources.report_files import ReportFiles
 from formcast.sources.tables import read_table
 
@@ -49,16 +51,38 @@ def percent_rows(scored: DataFrame, keys: list[str]) -> DataFrame:
     return scored.select(*keys, F.inline(rows)).withColumn("zone", zone(F.col("win_pct")))
 
 
-def series_of(spark: SparkSession, folder: str, features: DataFrame) -> DataFrame:
-    scored = score_both(spark, folder, features, KEYS)
-    rows = percent_rows(scored, KEYS)
-    return rows.select("blue", "red", "week_end", week_label(F.col("week_end")).alias("week_label"),
+def series_of(scored: DataFrame) -> DataFrame:
+    """The weekly series of scored pairs, as charts show it."""
+    return percent_rows(scored, KEYS).select("blue", "red", "week_end", week_label(F.col("week_end")).alias("week_label"),
                        "model", "side", "team", "win_pct", "zone")
 
 
 def win_probability_series(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly win percent of each side under both saved models for every request."""
-    return series_of(spark, folder, matchup_features(spark, folder))
+    return series_of(score_both(spark, folder, matchup_features(spark, folder), KEYS))
+
+
+def csv_forecast(spark: SparkSession, earlier_log: str, log: str, pairs: DataFrame | None = None,
+                 pair: tuple[str, str] | None = None, reports: str | None = None) -> DataFrame:
+    """Win percents of pairs of teams, week by week over one CSV log, by models trained on an earlier one.
+
+    The whole way from two delivered logs: both models are fitted on the earlier log and saved under its path, and
+    form comes from the later log alone. Asks for all ``pairs`` (columns ``blue`` and ``red``) or for one named pair.
+    Each gets a text report of its latest week in the folder ``reports``. An earlier log with too few games for any
+    form gives no rows.
+    """
+    table = written(with_split(training_table(read_match_log_csv(spark, earlier_log, exact=True))), "csv_training")
+    asked = spark.createDataFrame([pair], "blue string, red string") if pair else distinct_matchups(pairs)
+    form = written(requested_form(read_match_log_csv(spark, log, exact=True), asked), "weekly_form")
+    features = pair_weekly_form(asked, form)
+    if table.where("split = 'train'").isEmpty():
+        return series_of(features.limit(0).select(*KEYS, *[F.lit(0.0).alias(p) for p in ("seq_p", "rf_p1", "rf_p0")]))
+    linear, forest = store.train_linear(spark, earlier_log, table), store.train_forest(spark, earlier_log, table)
+    scored = written(store.scores_of_both(linear, forest, features, KEYS), "csv_scores")
+    latest = scored.groupBy("blue", "red").agg(F.max("week_end").alias("week_end"))
+    write_reports(report_text(percents_of(scored.join(latest, KEYS), KEYS)),
+                  reports or kept_folder(spark, log, "matchup_reports"))
+    return series_of(scored)
 
 
 def written(df: DataFrame, job: str) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.incremental import TrainingState, initial_state, revise
-from formcast.session import list_names, read_marker, run_folder, write_marker
+from formcast.session import files_key, list_names, read_marker, workspace, write_marker
 from formcast.sources import extracts as ext
 from formcast.sources.match_log import read_match_log
+from formcast.sources.tables import table_path
 
 INITIAL = "initial"
 
@@ -81,8 +82,12 @@ def run(spark: SparkSession, folder: str, job: str, max_extracts: int | None = N
 
 
 def training_table_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table after every extract, built incrementally with commits."""
-    return run(spark, folder, run_folder(spark, "training_table_resume"))
+    """The training table after every extract, built incrementally with commits.
+
+    A later call goes on where the last one ended. If the match log itself is written anew, work starts over.
+    """
+    job = files_key(spark, table_path(folder, "match_log"))
+    return run(spark, folder, workspace(spark, "kept", "training_table_resume", job))
 
 
 # Reference SQL (DuckDB): the training table of the fully merged log.

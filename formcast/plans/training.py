@@ -17,7 +17,7 @@ from formcast import spec
 from formcast.operators import form as form_ops
 from formcast.operators.pairing import training_rows
 from formcast.plans.sql_text import listing, not_null, rolling
-from formcast.session import run_folder, write_marker
+from formcast.session import kept_folder, run_folder, write_marker
 from formcast.sources.match_log import read_match_log, scan_match_log as typed_scan
 from formcast.sources.training_table import read_training_table, write_training_table
 
@@ -78,10 +78,12 @@ def build_training_table(spark: SparkSession, folder: str, out: str | None = Non
                          fmt: str = "parquet") -> DataFrame:
     """Build, check and write the training table; return it as read back.
 
-    Row counts after each stage are saved beside the table: those of cleaning from a narrow pass of
-    their own, the others collected while the table is written. A null output cell fails the job.
+    The table goes to ``out``, by default a folder kept for this data folder, and replaces the one there. It is
+    written aside first, and a null cell fails the job before anything is replaced. Row counts after each stage are
+    saved beside the table: those of cleaning from a narrow pass of their own, the others collected while writing.
     """
-    out = out or run_folder(spark, "training_table")
+    out = out or kept_folder(spark, folder, "training_table")
+    aside = run_folder(spark, "training_table")
     # Observations are registered on a session of their own, which keeps the
     # caller's session free of observation state (MLlib closures capture it).
     observed = spark.newSession()
@@ -95,7 +97,7 @@ def build_training_table(spark: SparkSession, folder: str, out: str | None = Non
         any_null = any_null | F.col(c).isNull()
     table = table.observe(stages["training"], F.count(F.lit(1)).alias("rows"),
                           F.count_if(any_null).alias("null_rows"))
-    write_training_table(table, out, fmt)
+    write_training_table(table, aside)
     counts = cleaning_counts(log_df).first().asDict()
     counts |= {name: obs.get["rows"] for name, obs in stages.items()}
     counts["columns"] = len(table.columns)
@@ -103,13 +105,14 @@ def build_training_table(spark: SparkSession, folder: str, out: str | None = Non
     null_rows = stages["training"].get["null_rows"]
     if null_rows:
         raise ValueError(f"training table has {null_rows} rows with a null cell")
+    write_training_table(read_training_table(spark, aside), out, fmt)
     write_marker(spark, f"{out}/_stage_counts.json", json.dumps(counts))
     return read_training_table(spark, out, fmt)
 
 
 def training_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the training table, replacing any earlier one, and read it back by name."""
-    return build_training_table(spark, folder)
+    return build_training_table(spark, folder, kept_folder(spark, folder, "training_table_roundtrip"))
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:

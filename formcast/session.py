@@ -72,6 +72,14 @@ def kept_folder(spark: SparkSession, folder: str, job: str) -> str:
     return workspace(spark, "kept", job, data_key(folder))
 
 
+def files_key(spark: SparkSession, path: str) -> str:
+    """A short key for the stored files of a table; it changes when the table is written anew."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in fs.listStatus(hadoop_path))
+    return data_key("\n".join([path, *files]))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -21,7 +21,7 @@ from formcast.operators import bands as band_ops
 from formcast.operators.incremental import (TrainingState, WeeklyState, initial_state,
                                             initial_weekly, revise, revise_weekly)
 from formcast.operators.pairing import distinct_matchups, pair_weekly_form
-from formcast.plans.forecast import series_of
+from formcast.plans.forecast import KEYS, score_both, series_of
 from formcast.plans.scores import blue_results
 from formcast.session import run_folder
 from formcast.sources.match_log import read_match_log
@@ -147,11 +147,11 @@ def series_updater(spark: SparkSession, folder: str, pairs: DataFrame):
     def update(state: WeeklyState, affected, n, previous=None) -> dict:
         if affected is None:
             empty_features = pair_weekly_form(pairs.where(F.lit(False)), state.weekly)
-            return {"series": series_of(spark, folder, empty_features)}
+            return {"series": series_of(score_both(spark, folder, empty_features, KEYS))}
         touched = pairs.join(affected.withColumnRenamed("teamname", "blue"), "blue", "left_semi") \
             .unionByName(pairs.join(affected.withColumnRenamed("teamname", "red"), "red", "left_semi")) \
             .distinct()
-        fresh = series_of(spark, folder, pair_weekly_form(touched, state.weekly))
+        fresh = series_of(score_both(spark, folder, pair_weekly_form(touched, state.weekly), KEYS))
         kept = previous["series"].join(touched, ["blue", "red"], "left_anti")
         return {"series": kept.unionByName(fresh)}
     return update

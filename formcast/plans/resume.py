@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from formcast.operators.incremental import TrainingState, initial_state, revise
 from formcast.session import files_key, list_names, read_marker, workspace, write_marker
 from formcast.sources import extracts as ext
-from formcast.sources.match_log import read_match_log
-from formcast.sources.tables import table_path
+from formcast.sources.match_log import match_log_path, read_match_log
 
 INITIAL = "initial"
 
@@ -86,7 +85,7 @@ def training_table_resume(spark: SparkSession, folder: str) -> DataFrame:
 
     A later call goes on where the last one ended. If the match log itself is written anew, work starts over.
     """
-    job = files_key(spark, table_path(folder, "match_log"))
+    job = files_key(spark, match_log_path(spark, folder))
     return run(spark, folder, workspace(spark, "kept", "training_table_resume", job))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formcast import spec
 from formcast.operators import form as form_ops
+from formcast.operators.ratings import team_ratings
 from formcast.plans.sql_text import listing
 from formcast.plans.weekly import WEEKLY_TEAM_FORM_SQL, weekly_team_form
 from formcast.sources.match_log import read_match_log
@@ -39,6 +40,11 @@ def head_to_head_record(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(*[c for c in records.columns if c != "last"], "last.*")
 
 
+def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team rated by its results and the strength of its opponents, across all leagues."""
+    return team_ratings(meetings(read_match_log(spark, folder)))
+
+
 def loosely(name: Column) -> Column:
     """A name without differences in case or spacing."""
     return F.trim(F.regexp_replace(F.lower(name), " +", " "))

@@ -13,11 +13,15 @@ from pyspark.sql import types as T
 
 from formcast import spec
 from formcast.functions.time import parse_game_time
-from formcast.sources.tables import read_table
+from formcast.session import path_exists
+from formcast.sources.tables import table_path
 
 # Text tokens that a delimited log uses for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a")
 
+# Columns that hold whole numbers, besides the metrics.
+WHOLE_NUMBERS = ("participantid", "year", "playoffs", "game", "gamelength", spec.LABEL)
+
 # The typed schema of a scanned log, declared by column name.
 SCAN_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("gameid", "teamname", "league", "side", "position")]
@@ -30,9 +34,16 @@ SCAN_SCHEMA = T.StructType(
 TEAM_KEYS = ("gameid", "participantid", "side", "teamname", "league", "date", "position", spec.LABEL)
 
 
-def read_match_log(spark: SparkSession, folder: str, table: str = "match_log") -> DataFrame:
-    """The stored log as it is, every column and row."""
-    return read_table(spark, folder, table)
+def match_log_path(spark: SparkSession, folder: str) -> str:
+    """Where a data folder has its log: ``match_log.csv`` as delivered, if there is one, else the Parquet table."""
+    csv = f"{folder.rstrip('/')}/match_log.csv"
+    return csv if path_exists(spark, csv) else table_path(folder, "match_log")
+
+
+def read_match_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored log, every column and row. A CSV log gets its types by column name."""
+    path = match_log_path(spark, folder)
+    return read_match_log_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def scan_match_log(log: DataFrame) -> DataFrame:
@@ -70,7 +81,4 @@ def read_match_log_csv(spark: SparkSession, paths: str | list[str], exact: bool
     ])
     for metric in spec.METRICS:
         nulled = nulled.withColumn(metric, F.col(metric).try_cast("double"))
-    nulled = nulled.withColumn(spec.LABEL, F.col(spec.LABEL).try_cast("int"))
-    if "participantid" in nulled.columns:
-        nulled = nulled.withColumn("participantid", F.col("participantid").try_cast("int"))
-    return nulled
+    return nulled.withColumns({c: F.col(c).try_cast("int") for c in WHOLE_NUMBERS if c in nulled.columns})

@@ -1,7 +1,11 @@
 """Team records, names and whole-chain reports on small logs that are made up for the tests."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
+from formcast.operators.ratings import team_ratings
 from formcast.plans import forecast, studies, teams, training
 from formcast.sources.extracts import read_extracts
 from formcast.sources.match_log import read_match_log, read_match_log_csv
@@ -75,3 +79,21 @@ def test_one_pair_from_one_extract_gets_its_row_of_all_pairs(spark):
     assert forecast.forecast_by_extract(spark, folder, last, (blue, red)).collect() == [row]
     # A week ends on the Friday after its last game, and that game is older than the extract.
     assert all((r.week_end - last).days <= 6 and r.extract_date == last for r in everyone.values())
+
+
+def test_ratings_solve_their_equations(spark):
+    """Made-up results. Each team's wins less those expected give its rating, and the same holds for playing Blue."""
+    rows = [("A", "B", True)] * 5 + [("B", "A", True)] * 3 + [("C", "A", False), ("B", "C", True), ("É", "A", True), ("A", "C", False)]
+    got = {r.teamname: r for r in team_ratings(spark.createDataFrame(rows, "blue string, red string, blue_won boolean")).collect()}
+    advantage = got["A"].blue_advantage
+    expected = {team: 0.0 for team in got}
+    for blue, red, _ in rows:
+        p = 1 / (1 + math.exp(-(got[blue].rating - got[red].rating + advantage)))
+        expected[blue], expected[red] = expected[blue] + p, expected[red] + 1 - p
+    for team, r in got.items():
+        wins = sum((blue if won else red) == team for blue, red, won in rows)
+        assert (r.games, r.wins) == (sum(team in row[:2] for row in rows), wins)
+        assert r.expected_wins == pytest.approx(expected[team]) and r.rating == pytest.approx(wins - expected[team], abs=1e-7)
+    chances = [1 / (1 + math.exp(-(got[b].rating - got[r].rating + advantage))) for b, r, _ in rows]
+    assert advantage == pytest.approx(sum(won - p for (_, _, won), p in zip(rows, chances)), abs=1e-7)
+    assert team_ratings(spark.createDataFrame([], "blue string, red string, blue_won boolean")).count() == 0

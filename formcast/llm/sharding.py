@@ -148,17 +148,19 @@ def rewrite_shards(docs: DataFrame, shards: int, old: Column, size: Column, key:
     ``old`` is the number of the shard that holds a row now, ``size`` its bytes; neither may be null. Every
     shard that gains or loses rows is written whole, as ``shard=<number>`` in a new folder under
     ``spark.checkpoint.dir``, and read from there. Shards that keep all their rows are left and read where
-    they are. Each row is stored once, also rows without a key and rows given twice.
+    they are. Each row is stored once, also rows without a key and rows given twice. Columns of any name stay as they
+    are, but for former ones named ``shard`` and ``slot``, which the new ones replace.
     """
-    sized = docs.withColumn("old_shard", old.cast("long")).withColumn("size", size)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    sized = docs.select(key, old.cast("long").alias("old_shard"), size.alias("size"), F.struct(*kept).alias("row"))
     narrow = stored(sized.select(key, "old_shard", "size"), "document-sizes")
     big, moves = _planned(narrow, shards, "old_shard", "size", key)
     placed = _with_slots(_placed(sized, big, moves, "old_shard", "size", key),
-                         _placed(narrow, big, moves, "old_shard", "size", key), key, docs.columns)
+                         _placed(narrow, big, moves, "old_shard", "size", key), key, ["row"]).select("row.*", "shard", "slot")
     changed = {shard for (was, _), new in moves.items() if was != new for shard in (was, new)}
     path = run_folder(docs.sparkSession, "shards")
     placed.where(F.col("shard").isin(changed)).write.partitionBy("shard").parquet(path)
-    written = docs.sparkSession.read.schema(placed.schema).parquet(path).select(placed.columns)
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path).select(*[F.col(f"`{c}`") for c in placed.columns])
     if changed.issuperset(moves.values()):
         return written
     return written.union(placed.where(~F.col("shard").isin(changed)))

@@ -163,6 +163,17 @@ def test_changed_shards_are_rewritten_with_every_row(spark):
         assert slots == list(range(len(slots))) and slots
 
 
+def test_rewritten_shards_keep_columns_of_any_name(spark):
+    """Made-up rows with the names that resharding uses itself; only a former shard and slot are replaced."""
+    names = ["block", "start", "size", "old_shard", "run", "within", "row", "bytes", "a.b"]
+    rows = [(k, "x" * (k % 40), *range(k, k + len(names)), -1, -2) for k in range(200)]
+    docs = stored(spark.createDataFrame(rows, ["doc_id", "text", *names, "shard", "slot"]), "test")
+    got = sharding.rewrite_shards(docs, 3, F.col("doc_id") % 2, F.octet_length("text").cast("long") + 8)
+    assert got.columns == docs.columns
+    assert sorted(tuple(r)[:-2] for r in got.collect()) == [r[:-2] for r in rows]
+    assert {r.shard for r in got.collect()} == {0, 1, 2}
+
+
 def test_even_shards_stay_where_they_are(spark):
     docs = stored(spark.createDataFrame([(k, "x" * 10, k % 3) for k in range(30)], "doc_id long, text string, at long"), "test")
     got = sharding.rewrite_shards(docs, 3, F.col("at"), F.octet_length("text").cast("long"))

@@ -102,14 +102,15 @@ def pregame_from_games(games: DataFrame, metrics: Sequence[str] = spec.MODEL_MET
 
 
 def pregame_form(log: DataFrame, metrics: Sequence[str] = spec.METRICS,
-                 block: int | None = None, window: int = spec.PREGAME_GAMES) -> DataFrame:
+                 block: int | None = None, window: int = spec.PREGAME_GAMES,
+                 complete: Sequence[str] = spec.METRICS) -> DataFrame:
     """Form over the ``window`` (nine) games before each game, where a team has that many.
 
-    Rows must hold a team name, side, start time text, result and all 42 metrics
-    (whatever subset of statistics is asked for).  One row per kept team game:
+    Rows must hold a team name, side, start time text, result and all metrics in
+    ``complete``, which include those asked for.  One row per kept team game:
     gameid, participantid, side, teamname, result, seq and ``m_mean``/``m_std``.
     """
-    games = sequenced_games(log, spec.METRICS, required=TRAINING_REQUIRED,
+    games = sequenced_games(log, complete, required=TRAINING_REQUIRED,
                             keep=("side", spec.LABEL))
     return pregame_from_games(games, metrics, block, window).drop("date")
 

@@ -28,10 +28,10 @@ def pair_sides_by_game(form: DataFrame, values: Sequence[str], label: str = spec
     return paired.where((F.col("_n_blue") == 1) & (F.col("_n_red") == 1)).drop("_n_blue", "_n_red")
 
 
-def training_rows(pregame: DataFrame) -> DataFrame:
-    """The labelled training table: gameid, result and the 48 model inputs in order."""
-    paired = pair_sides_by_game(pregame, spec.form_columns(spec.MODEL_METRICS))
-    return paired.select("gameid", F.col(spec.LABEL).cast("int").alias(spec.LABEL), *spec.FEATURES)
+def training_rows(pregame: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:
+    """The labelled training table: gameid, result and the model inputs (48 for all metrics) in order."""
+    paired = pair_sides_by_game(pregame, spec.form_columns(metrics))
+    return paired.select("gameid", F.col(spec.LABEL).cast("int").alias(spec.LABEL), *spec.features_of(metrics))
 
 
 def distinct_matchups(matchups: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def distinct_matchups(matchups: DataFrame) -> DataFrame:
 
 def pair_weekly_form(pairs: DataFrame, weekly: DataFrame,
                      metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:
-    """The 48 model inputs for each pair and each week both teams have form.
+    """The model inputs (48 for all metrics) for each pair and each week both teams have form.
 
     Weeks in which only one team played give no row; a team named twice pairs
     with itself. Where ``pairs`` names a week, only that week is returned. An
@@ -57,4 +57,4 @@ def pair_weekly_form(pairs: DataFrame, weekly: DataFrame,
                         *[F.col(v).alias(f"{v}_red") for v in values])
     named = [c for c in ("blue", "week_end", *by) if c in pairs.columns]
     joined = pairs.join(blue, named, "inner").join(red, ["red", "week_end", *by], "inner")
-    return joined.select(*by, "blue", "red", "week_end", *spec.FEATURES)
+    return joined.select(*by, "blue", "red", "week_end", *spec.features_of(metrics))

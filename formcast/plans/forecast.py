@@ -20,7 +20,7 @@ from formcast.operators.pairing import distinct_matchups, pair_weekly_form
 from formcast.operators.split import with_split
 from formcast.plans import model_store as store
 from formcast.plans.teams import meetings
-from formcast.plans.training import training_table
+from formcast.plans.training import partial_training_table, training_table
 from formcast.plans.weekly import matchup_features, requested_form, shared_weeks_of, weekly_form_of
 from formcast.session import kept_folder, run_folder
 from formcast.sources import extracts as ext
@@ -237,6 +237,25 @@ def forecast_track_record(spark: SparkSession, folder: str) -> DataFrame:
         "gameid", *KEYS, "seq_blue_pct", "rf_blue_pct", spec.LABEL, F.coalesce("seen", F.lit(False)).alias("in_training"))
 
 
+def partial_data_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly percents of requested matchups from the statistics that games with partial data have too.
+
+    Covers teams of leagues whose games lack the state at 10 and 15 minutes. Both models are trained on those
+    statistics and saved apart from the usual ones. ``full_data`` says whether the usual models can forecast that
+    week as well.
+    """
+    log_df, metrics = read_match_log(spark, folder), spec.PARTIAL_METRICS
+    table = written(with_split(partial_training_table(log_df)), "partial_training")
+    inputs = {"features": spec.features_of(metrics)}
+    linear = store.train_linear(spark, folder, table, "partial_linear", **inputs)
+    forest = store.train_forest(spark, folder, table, "partial_forest", **inputs)
+    pairs = distinct_matchups(read_table(spark, folder, "matchups"))
+    features = pair_weekly_form(pairs, requested_form(log_df, pairs, metrics), metrics)
+    full = matchup_features(spark, folder).select(*KEYS, F.lit(True).alias("full_data"))
+    return percents_of(store.scores_of_both(linear, forest, features, KEYS), KEYS).join(full, KEYS, "left") \
+        .withColumn("full_data", F.coalesce("full_data", F.lit(False)))
+
+
 # Reference SQL (DuckDB): each pair's latest meeting.
 LATEST_MEETINGS_SQL = """
 WITH t AS (SELECT DISTINCT gameid, participantid, side, teamname, date FROM match_log WHERE position = 'team'),

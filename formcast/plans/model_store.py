@@ -6,6 +6,8 @@ Fitted artifacts are kept per input folder under the shared storage folder:
     models/v<format>/<key>/forest/<version>/   MLlib pipeline, whose first stage is the standardizer
     models/v<format>/<key>/<kind>/LATEST       the committed version of each kind
 
+Models for games with partial data are kinds of their own, partial_linear and partial_forest.
+
 A version is written whole before LATEST names it, so a reader never sees a
 half-written model.  Training jobs always fit and commit a new version; scoring
 jobs load the committed version and fit one only when none exists yet.
@@ -14,6 +16,7 @@ jobs load the committed version and fit one only when none exists yet.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -70,16 +73,16 @@ def _committed(spark: SparkSession, folder: str, kind: str) -> str | None:
     return read_marker(spark, f"{store_home(spark, folder)}/{kind}/LATEST")
 
 
-def fit_scaler_on(table: DataFrame) -> std_ops.StandardizerModel:
+def fit_scaler_on(table: DataFrame, features: Sequence[str] = spec.FEATURES) -> std_ops.StandardizerModel:
     """The standardizer of a split table's training rows."""
-    return std_ops.Standardizer().fit(table.where(F.col("split") == "train"))
+    return std_ops.Standardizer(features).fit(table.where(F.col("split") == "train"))
 
 
-def fit_linear_on(table: DataFrame, **fit_args) -> FittedLinear:
+def fit_linear_on(table: DataFrame, features: Sequence[str] = spec.FEATURES, **fit_args) -> FittedLinear:
     """The logistic model of a split training table, not saved."""
-    scaler = fit_scaler_on(table)
+    scaler = fit_scaler_on(table, features)
     scaled = scaler.transform(table).checkpoint(eager=True)
-    return FittedLinear(linear_ops.fit_logistic(scaled, **fit_args), scaler)
+    return FittedLinear(linear_ops.fit_logistic(scaled, features, **fit_args), scaler)
 
 
 def save_linear_to(spark: SparkSession, fitted: FittedLinear, path: str) -> None:
@@ -88,12 +91,13 @@ def save_linear_to(spark: SparkSession, fitted: FittedLinear, path: str) -> None
     linear_ops.save_linear(fitted.model, spark, path)
 
 
-def train_linear(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedLinear:
-    """Fit the standardizer and the logistic model, save both and commit them."""
+def train_linear(spark: SparkSession, folder: str, table: DataFrame | None = None, kind: str = "linear",
+                 **fit_args) -> FittedLinear:
+    """Fit the standardizer and the logistic model, save both and commit them as the current ones of their kind."""
     fitted = fit_linear_on(split_training_table(spark, folder) if table is None else table, **fit_args)
-    fitted.path = _new_version(spark, folder, "linear")
+    fitted.path = _new_version(spark, folder, kind)
     save_linear_to(spark, fitted, fitted.path)
-    _commit(spark, folder, "linear", fitted.path)
+    _commit(spark, folder, kind, fitted.path)
     return fitted
 
 
@@ -109,9 +113,10 @@ def saved_linear(spark: SparkSession, folder: str) -> FittedLinear:
     return load_linear_from(spark, path)
 
 
-def fit_forest_on(table: DataFrame, **fit_args) -> FittedForest:
+def fit_forest_on(table: DataFrame, features: Sequence[str] = spec.FEATURES, **fit_args) -> FittedForest:
     """The forest of a split training table, not saved."""
-    return FittedForest(forest_ops.fit_forest(table.where(F.col("split") == "train"), fit_scaler_on(table), **fit_args))
+    return FittedForest(forest_ops.fit_forest(table.where(F.col("split") == "train"), fit_scaler_on(table, features),
+                                              features=features, **fit_args))
 
 
 def save_forest_to(spark: SparkSession, fitted: FittedForest, path: str) -> None:
@@ -119,12 +124,13 @@ def save_forest_to(spark: SparkSession, fitted: FittedForest, path: str) -> None
     fitted.model.write().session(spark).save(f"{path}/model")
 
 
-def train_forest(spark: SparkSession, folder: str, table: DataFrame | None = None, **fit_args) -> FittedForest:
-    """Fit the standardizer and the forest, save both and commit them."""
+def train_forest(spark: SparkSession, folder: str, table: DataFrame | None = None, kind: str = "forest",
+                 **fit_args) -> FittedForest:
+    """Fit the standardizer and the forest, save both and commit them as the current ones of their kind."""
     fitted = fit_forest_on(split_training_table(spark, folder) if table is None else table, **fit_args)
-    fitted.path = _new_version(spark, folder, "forest")
+    fitted.path = _new_version(spark, folder, kind)
     save_forest_to(spark, fitted, fitted.path)
-    _commit(spark, folder, "forest", fitted.path)
+    _commit(spark, folder, kind, fitted.path)
     return fitted
 
 
@@ -154,7 +160,7 @@ def scores_of_both(linear: FittedLinear, forest: FittedForest, table: DataFrame,
 
     Each model scales the stored inputs with its own statistics, so these travel along unscaled.
     """
-    inputs = F.struct(*spec.FEATURES).alias("inputs")
+    inputs = F.struct(*linear.model.features).alias("inputs")
     seq = linear_scores(linear, table.select("*", inputs), [*keep, "inputs"]) \
         .select(*keep, F.col("p_blue").alias("seq_p"), "inputs.*")
     return forest_scores(forest, seq, [*keep, "seq_p"]).select(

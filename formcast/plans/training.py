@@ -64,6 +64,12 @@ def training_table(log_df: DataFrame, block: int | None = None,
     return training_rows(pregame)
 
 
+def partial_training_table(log_df: DataFrame) -> DataFrame:
+    """The training table from what games with partial data have: only those metrics are asked for and needed."""
+    metrics = spec.PARTIAL_METRICS
+    return training_rows(form_ops.pregame_form(log_df, metrics, complete=metrics), metrics)
+
+
 def cleaning_counts(log_df: DataFrame) -> DataFrame:
     """One row with the log's ``raw``, ``distinct``, ``team`` and ``complete`` rows, from one pass."""
     team = F.col("position") == "team"

@@ -7,6 +7,8 @@ week; nothing carries over into a week without games.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def current_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
     return form_ops.current_form(read_match_log(spark, folder), spec.MODEL_METRICS)
 
 
-def weekly_form_of(log_df: DataFrame) -> DataFrame:
-    return form_ops.weekly_form(form_ops.current_form(log_df, spec.MODEL_METRICS))
+def weekly_form_of(log_df: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:
+    return form_ops.weekly_form(form_ops.current_form(log_df, metrics), metrics)
 
 
 def weekly_team_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,10 +75,10 @@ def latest_shared_week(spark: SparkSession, folder: str) -> DataFrame:
     return shared_weeks_of(pairs, weekly).select("blue", "red", "week_end", "shared_weeks")
 
 
-def requested_form(log_df: DataFrame, pairs: DataFrame) -> DataFrame:
+def requested_form(log_df: DataFrame, pairs: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:
     """Weekly form of the teams named in ``pairs``; all others are dropped before the windows."""
     asked = pairs.select(F.explode(F.array("blue", "red")).alias("teamname")).distinct()
-    return weekly_form_of(log_df.join(asked, "teamname", "left_semi"))
+    return weekly_form_of(log_df.join(asked, "teamname", "left_semi"), metrics)
 
 
 def matchup_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,9 @@ MODEL_BLOCK: tuple[str, ...] = (
 )
 MODEL_METRICS: tuple[str, ...] = MODEL_BLOCK + ("firsttower",)
 
+# The model metrics that games with partial data have too: all but the state at 10 and 15 minutes.
+PARTIAL_METRICS: tuple[str, ...] = tuple(m for m in MODEL_METRICS if not m.endswith(("at10", "at15")))
+
 # The metrics correlated with winning, among which the model metrics were chosen.
 CANDIDATE_METRICS: tuple[str, ...] = (
     "csdiffat10", "csdiffat15", "earned_gpm", "firstbaron", "firstmidtower",
@@ -64,6 +67,12 @@ def form_columns(metrics=MODEL_METRICS) -> list[str]:
     return [f"{m}_mean" for m in metrics] + [f"{m}_std" for m in metrics]
 
 
+def features_of(metrics) -> list[str]:
+    """The model inputs that come from the given metrics, in their fixed order."""
+    wanted = {f"{c}_{side}" for c in form_columns(metrics) for side in ("blue", "red")}
+    return [f for f in FEATURES if f in wanted]
+
+
 # Rolling frames, as (first, last) row offsets relative to the current game.
 PREGAME_GAMES = 9          # pre-game form covers the nine games before, and needs all of them
 CURRENT_FRAME = (-9, 0)    # this game and up to nine before it

@@ -4,11 +4,14 @@ Pre-game form depends only on a team's own earlier games, so a delivered row
 changes the form of its team (under the old and the new name) and nothing else.
 ``revise`` recomputes form for those teams only, re-pairs only the games whose
 form changed, and keeps every other stored row as it was.
+
+A revised state also names in ``touched``, per table, rows with the dates of all
+rows that were added or removed, so that a store need not write the others again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +27,17 @@ class TrainingState:
     log: DataFrame        # the current log, one row per identity
     games: DataFrame      # complete team games numbered per team (seq)
     form: DataFrame       # team-level pre-game form of those games
-    training: DataFrame   # the training table of the current log
+    training: DataFrame   # the training table of the current log, with each game's date
+    touched: dict[str, DataFrame] = field(default_factory=dict)
+
+    TABLES = ("log", "games", "form", "training")
 
 
 def initial_state(log_df: DataFrame) -> TrainingState:
     log = log_df.dropDuplicates(list(IDENTITY))
     games = form_ops.training_games(log).drop("games").checkpoint(eager=True)
     form = form_ops.pregame_from_games(games).checkpoint(eager=True)
-    return TrainingState(log, games, form, training_rows(form.drop("date")))
+    return TrainingState(log, games, form, training_rows(form, keep=["date"]))
 
 
 def apply_changes(log: DataFrame, changed: DataFrame) -> DataFrame:
@@ -62,13 +68,16 @@ def _game_key(prefix: str = "") -> "F.Column":
                     F.col(f"{prefix}participantid").cast("int").alias("participantid"))
 
 
-def change_points(log: DataFrame, changed: DataFrame) -> DataFrame:
+def versions_of(log: DataFrame, changed: DataFrame) -> DataFrame:
+    """Old and new versions of changed rows: what places them in time."""
+    old = log.join(changed.select(*IDENTITY), list(IDENTITY), "left_semi")
+    return old.unionByName(changed).select(*IDENTITY, "position", "teamname", "date")
+
+
+def change_points(versions: DataFrame) -> DataFrame:
     """Per affected team, the earliest game key among old and new versions of changed rows."""
-    ids = changed.select(*IDENTITY)
-    old_versions = log.join(ids, list(IDENTITY), "left_semi")
-    touched = old_versions.unionByName(changed).where(
-        (F.col("position") == "team") & F.col("teamname").isNotNull())
-    return touched.groupBy("teamname").agg(F.min(_game_key()).alias("_point"))
+    teams = versions.where((F.col("position") == "team") & F.col("teamname").isNotNull())
+    return teams.groupBy("teamname").agg(F.min(_game_key()).alias("_point"))
 
 
 def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, DataFrame]:
@@ -83,10 +92,11 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
     # The delta is small; materializing it once keeps the writes below from
     # recomputing it (checkpoint files go to the shared checkpoint folder).
     changed = changed_rows(state.log, delivered).checkpoint(eager=True)
-    points = change_points(state.log, changed).checkpoint(eager=True)
+    versions = versions_of(state.log, changed).checkpoint(eager=True)
+    points = change_points(versions).checkpoint(eager=True)
     log = apply_changes(state.log, changed)
 
-    kept_games, context, tail = _tail_update(
+    kept_games, context, tail, moved = _tail_update(
         state.games, points, log, lambda rows: form_ops.training_games(rows).drop("games"),
         spec.PREGAME_GAMES)
 
@@ -100,9 +110,11 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
 
     affected_games = form_point.where(stale_form).select("gameid") \
         .unionByName(tail_form.select("gameid")).distinct().checkpoint(eager=True)
-    repaired = training_rows(form.drop("date").join(affected_games, "gameid", "left_semi"))
+    repaired = training_rows(form.join(affected_games, "gameid", "left_semi"), keep=["date"])
     training = state.training.join(affected_games, "gameid", "left_anti").unionByName(repaired)
-    return TrainingState(log, games, form, training), points.select("teamname")
+    paired = state.form.join(affected_games, "gameid", "left_semi").select("date").union(tail_form.select("date"))
+    touched = {"log": versions, "games": moved, "form": paired, "training": paired}
+    return TrainingState(log, games, form, training, touched), points.select("teamname")
 
 
 @dataclass
@@ -111,6 +123,9 @@ class WeeklyState:
     games: DataFrame      # team games numbered for current form
     cform: DataFrame      # current form of those games
     weekly: DataFrame     # each team's form as of its last game of each week
+    touched: dict[str, DataFrame] = field(default_factory=dict)
+
+    TABLES = ("log", "games", "cform", "weekly")
 
 
 def initial_weekly(log_df: DataFrame) -> WeeklyState:
@@ -124,9 +139,10 @@ def _tail_update(stored_games: DataFrame, points: DataFrame, log: DataFrame, num
                  reach: int):
     """Split numbered games at each affected team's change point.
 
-    Returns (kept games, context rows, renumbered tail) where the context is the
-    ``reach`` games just before the point and the tail is the new log's games
-    from the point on, numbered after the kept ones.
+    Returns (kept games, context rows, renumbered tail, dates) where the context is the
+    ``reach`` games just before the point, the tail is the new log's games from the
+    point on, numbered after the kept ones, and the dates are those of all games that
+    were replaced or are new.
     """
     with_point = stored_games.join(points, "teamname", "left")
     affected = F.col("_point").isNotNull()
@@ -139,16 +155,18 @@ def _tail_update(stored_games: DataFrame, points: DataFrame, log: DataFrame, num
     team_log = log.join(points, "teamname", "inner").where(_game_key() >= F.col("_point"))
     tail = number(team_log.drop("_point")).join(base, "teamname", "left") \
         .withColumn("seq", F.col("seq") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-    return kept, context, tail.checkpoint(eager=True)
+    tail = tail.checkpoint(eager=True)
+    return kept, context, tail, with_point.where(stale).select("date").union(tail.select("date"))
 
 
 def revise_weekly(state: WeeklyState, delivered: DataFrame) -> tuple[WeeklyState, DataFrame]:
     """Apply delivered rows; recompute current form from each change point and the weeks it touches."""
     changed = changed_rows(state.log, delivered).checkpoint(eager=True)
-    points = change_points(state.log, changed).checkpoint(eager=True)
+    versions = versions_of(state.log, changed).checkpoint(eager=True)
+    points = change_points(versions).checkpoint(eager=True)
     log = apply_changes(state.log, changed)
-    kept, context, tail = _tail_update(state.games, points, log, form_ops.current_games,
-                                       -spec.CURRENT_FRAME[0])
+    kept, context, tail, moved = _tail_update(state.games, points, log, form_ops.current_games,
+                                              -spec.CURRENT_FRAME[0])
     games = kept.unionByName(tail)
     tail_form = form_ops.current_from_games(context.unionByName(tail)) \
         .join(tail.select(*IDENTITY), list(IDENTITY), "left_semi").checkpoint(eager=True)
@@ -159,4 +177,5 @@ def revise_weekly(state: WeeklyState, delivered: DataFrame) -> tuple[WeeklyState
         .unionByName(tail_form.select("teamname", "week_end")).distinct().checkpoint(eager=True)
     redone = form_ops.weekly_form(cform.join(weeks, ["teamname", "week_end"], "left_semi"))
     weekly = state.weekly.join(weeks, ["teamname", "week_end"], "left_anti").unionByName(redone)
-    return WeeklyState(log, games, cform, weekly), points.select("teamname")
+    touched = {"log": versions, "games": moved, "cform": moved, "weekly": weeks}
+    return WeeklyState(log, games, cform, weekly, touched), points.select("teamname")

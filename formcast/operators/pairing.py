@@ -28,10 +28,14 @@ def pair_sides_by_game(form: DataFrame, values: Sequence[str], label: str = spec
     return paired.where((F.col("_n_blue") == 1) & (F.col("_n_red") == 1)).drop("_n_blue", "_n_red")
 
 
-def training_rows(pregame: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS) -> DataFrame:
-    """The labelled training table: gameid, result and the model inputs (48 for all metrics) in order."""
-    paired = pair_sides_by_game(pregame, spec.form_columns(metrics))
-    return paired.select("gameid", F.col(spec.LABEL).cast("int").alias(spec.LABEL), *spec.features_of(metrics))
+def training_rows(pregame: DataFrame, metrics: Sequence[str] = spec.MODEL_METRICS, keep: Sequence[str] = ()) -> DataFrame:
+    """The labelled training table: gameid, result and the model inputs (48 for all metrics) in order.
+
+    Columns in ``keep`` follow, with the Blue row's values.
+    """
+    paired = pair_sides_by_game(pregame, [*spec.form_columns(metrics), *keep])
+    return paired.select("gameid", F.col(spec.LABEL).cast("int").alias(spec.LABEL), *spec.features_of(metrics),
+                         *[F.col(f"{c}_blue").alias(c) for c in keep])
 
 
 def distinct_matchups(matchups: DataFrame) -> DataFrame:

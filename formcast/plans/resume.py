@@ -1,13 +1,11 @@
 """Keep the training table current as extracts arrive, resumable after a stop.
 
-State lives in a job folder under the shared storage folder:
-
-    v<n>/log, games, form, training      the state after commit n
-    commits/<n>                          marker naming the extract date of commit n
+State lives in a job folder under the shared storage folder, as versioned tables
+(log, games, form, training) whose commits are tagged with the extract's date.
 
 Commit 0 is the match log itself.  Each extract is applied in date order: its
 rows replace stored rows of the same identity, form is recomputed for affected
-teams only, affected games are re-paired, the new version is written whole and
+teams only, affected games are re-paired, the months that changed are written and
 only then committed.  A restart reads the last commit and resumes with the
 first extract after it, so no extract is lost or applied twice, and readers
 always see a complete table (the committed version).
@@ -19,65 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.incremental import TrainingState, initial_state, revise
-from formcast.session import files_key, list_names, read_marker, workspace, write_marker
+from formcast.session import files_key, workspace
 from formcast.sources import extracts as ext
 from formcast.sources.match_log import match_log_path, read_match_log
+from formcast.sources.versions import VersionedTables
 
 INITIAL = "initial"
 
 
-def _version(job: str, n: int) -> str:
-    return f"{job}/v{n:05d}"
-
-
-STATE_TABLES = ("log", "games", "form", "training")
-
-
-def _write_state(state: TrainingState, path: str) -> None:
-    for name in STATE_TABLES:
-        getattr(state, name).write.mode("overwrite").parquet(f"{path}/{name}")
-
-
-def _read_state(spark: SparkSession, path: str) -> TrainingState:
-    return TrainingState(*[spark.read.parquet(f"{path}/{name}") for name in STATE_TABLES])
-
-
-def last_commit(spark: SparkSession, job: str) -> tuple[int, str] | None:
-    names = [n for n in list_names(spark, f"{job}/commits") if n.isdigit()]
-    if not names:
-        return None
-    n = max(int(x) for x in names)
-    return n, read_marker(spark, f"{job}/commits/{n:05d}")
-
-
-def committed_training(spark: SparkSession, job: str) -> DataFrame:
-    n, _ = last_commit(spark, job)
-    return spark.read.parquet(f"{_version(job, n)}/training")
-
-
 def run(spark: SparkSession, folder: str, job: str, max_extracts: int | None = None) -> DataFrame:
     """Process extracts not yet committed (at most ``max_extracts``); return the table."""
-    commit = last_commit(spark, job)
-    if commit is None:
+    tables = VersionedTables(spark, job)
+    if tables.last() is None:
         state = initial_state(read_match_log(spark, folder))
-        _write_state(state, _version(job, 0))
-        write_marker(spark, f"{job}/commits/{0:05d}", INITIAL)
-        commit = (0, INITIAL)
-    n, done_date = commit
-    state = _read_state(spark, _version(job, n))
+        tables.commit(0, {name: getattr(state, name) for name in state.TABLES}, INITIAL)
+    n, done_date = tables.last()
     extracts = ext.read_extracts(spark, folder)
     pending = [d for d in ext.extract_dates(extracts) if done_date == INITIAL or str(d) > done_date]
-    if max_extracts is not None:
-        pending = pending[:max_extracts]
-    for day in pending:
+    for n, day in enumerate(pending[:max_extracts], start=n + 1):
         delivered = extracts.where(F.col("extract_date") == F.lit(str(day)).cast("date")) \
             .drop("extract_date")
-        revised, _ = revise(state, delivered)
-        n += 1
-        _write_state(revised, _version(job, n))
-        write_marker(spark, f"{job}/commits/{n:05d}", str(day))
-        state = _read_state(spark, _version(job, n))
-    return committed_training(spark, job)
+        revised, _ = revise(TrainingState(**tables.read(TrainingState.TABLES)), delivered)
+        tables.commit(n, {name: getattr(revised, name) for name in revised.TABLES}, str(day), revised.touched)
+    return tables.latest("training").drop("date")
 
 
 def training_table_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +48,7 @@ def training_table_resume(spark: SparkSession, folder: str) -> DataFrame:
     A later call goes on where the last one ended. If the match log itself is written anew, work starts over.
     """
     job = files_key(spark, match_log_path(spark, folder))
-    return run(spark, folder, workspace(spark, "kept", "training_table_resume", job))
+    return run(spark, folder, workspace(spark, "kept", "training_table_resume", "by_month", job))
 
 
 # Reference SQL (DuckDB): the training table of the fully merged log.

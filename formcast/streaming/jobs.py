@@ -3,7 +3,7 @@
 Rows arrive as files in a folder and are read with ``readStream``.  Each
 micro-batch is applied with ``foreachBatch`` to versioned state in the shared
 storage folder: only the teams (or games) a batch touches are recomputed, and
-the new version is committed after it is written.  The stream's own checkpoint
+the months that changed are committed after they are written.  The stream's own checkpoint
 records which files were consumed; the commit markers record which batches were
 applied, so a batch replayed after a failure is skipped and a restart resumes
 where the last run stopped.
@@ -26,7 +26,7 @@ from formcast.plans.scores import blue_results
 from formcast.session import run_folder
 from formcast.sources.match_log import read_match_log
 from formcast.sources.tables import read_table, table_path
-from formcast.streaming.versioned import VersionedTables
+from formcast.sources.versions import VersionedTables
 
 
 def table_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -68,24 +68,20 @@ def _commit_empty_first(versions: VersionedTables, first: dict[str, DataFrame])
 
 # -- training table ---------------------------------------------------------
 
-TRAINING_TABLES = ("log", "games", "form", "training")
-
-
 def start_training_rows(spark: SparkSession, stream: DataFrame, job: str,
                         empty_log: DataFrame) -> StreamingQuery:
     """Maintain the training table under ``job`` from a stream of log rows."""
     versions = VersionedTables(spark, f"{job}/state")
     init = initial_state(empty_log)
-    _commit_empty_first(versions, {name: getattr(init, name) for name in TRAINING_TABLES})
+    _commit_empty_first(versions, {name: getattr(init, name) for name in init.TABLES})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         n = _batch_guard(versions, batch_id + 1)
         if n is None:
             return
-        t = versions.read(n - 1, TRAINING_TABLES)
-        state, _ = revise(TrainingState(*[t[name] for name in TRAINING_TABLES]), batch)
-        versions.commit(n, {name: getattr(state, name) for name in TRAINING_TABLES},
-                        f"batch:{batch_id + 1}")
+        state, _ = revise(TrainingState(**versions.read(TrainingState.TABLES)), batch)
+        versions.commit(n, {name: getattr(state, name) for name in state.TABLES},
+                        f"batch:{batch_id + 1}", state.touched)
 
     return _run(stream, job, apply)
 
@@ -97,21 +93,18 @@ def streaming_training_rows(spark: SparkSession, folder: str, job: str | None =
     stream = stored_table_stream(spark, folder, "match_log", log_schema)
     empty = spark.createDataFrame([], log_schema)
     start_training_rows(spark, stream, job, empty).awaitTermination()
-    return VersionedTables(spark, f"{job}/state").latest("training")
+    return VersionedTables(spark, f"{job}/state").latest("training").drop("date")
 
 
 # -- weekly form ------------------------------------------------------------
 
-WEEKLY_TABLES = ("log", "games", "cform", "weekly")
-
-
 def start_weekly_form(spark: SparkSession, stream: DataFrame, job: str, empty_log: DataFrame,
                       on_revised: Callable[[WeeklyState, DataFrame, int], dict] | None = None
                       ) -> StreamingQuery:
     """Maintain weekly team form under ``job``; ``on_revised`` may add derived tables."""
     versions = VersionedTables(spark, f"{job}/state")
     init = initial_weekly(empty_log)
-    first = {name: getattr(init, name) for name in WEEKLY_TABLES}
+    first = {name: getattr(init, name) for name in init.TABLES}
     if on_revised:
         first.update(on_revised(init, None, 0))
     _commit_empty_first(versions, first)
@@ -120,13 +113,12 @@ def start_weekly_form(spark: SparkSession, stream: DataFrame, job: str, empty_lo
         n = _batch_guard(versions, batch_id + 1)
         if n is None:
             return
-        names = list(WEEKLY_TABLES) + ([k for k in first if k not in WEEKLY_TABLES])
-        t = versions.read(n - 1, names)
-        state, affected = revise_weekly(WeeklyState(*[t[name] for name in WEEKLY_TABLES]), batch)
-        tables = {name: getattr(state, name) for name in WEEKLY_TABLES}
+        t = versions.read(first)
+        state, affected = revise_weekly(WeeklyState(*[t[name] for name in WeeklyState.TABLES]), batch)
+        tables = {name: getattr(state, name) for name in state.TABLES}
         if on_revised:
             tables.update(on_revised(state, affected, n, previous=t))
-        versions.commit(n, tables, f"batch:{batch_id + 1}")
+        versions.commit(n, tables, f"batch:{batch_id + 1}", state.touched)
 
     return _run(stream, job, apply)
 
@@ -205,11 +197,11 @@ def start_score_bands(spark: SparkSession, stream: DataFrame, job: str, log_df:
         n = _batch_guard(versions, batch_id + 1)
         if n is None:
             return
-        prior = versions.read(n - 1, ["held", "counts"])
+        prior = versions.read(["held", "counts"])
         held, counts = prior["held"], prior["counts"]
         incoming = latest_of(batch.select(*SCORE_COLUMNS))
         touched = incoming.select("gameid", "model")
-        old = held.join(touched, ["gameid", "model"], "left_semi")
+        old = held.join(touched, ["gameid", "model"], "left_semi").checkpoint(eager=True)
         new = latest_of(old.unionByName(incoming)).checkpoint(eager=True)
         removed = band_counts(old, results).select(
             *keys, (-F.col("games")).alias("games"), (-F.col("correct")).alias("correct"))
@@ -217,7 +209,8 @@ def start_score_bands(spark: SparkSession, stream: DataFrame, job: str, log_df:
         merged = counts.unionByName(removed).unionByName(added).groupBy(*keys).agg(
             F.sum("games").cast("long").alias("games"), F.sum("correct").cast("long").alias("correct"))
         held_next = held.join(touched, ["gameid", "model"], "left_anti").unionByName(new)
-        versions.commit(n, {"held": held_next, "counts": merged}, f"batch:{batch_id + 1}")
+        versions.commit(n, {"held": held_next, "counts": merged}, f"batch:{batch_id + 1}",
+                        {"held": old.unionByName(new)})
 
     return _run(stream, job, apply)
 

@@ -6,8 +6,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from formcast.plans import resume, scores, training, weekly
+from formcast.sources.versions import VersionedTables
 from formcast.streaming import jobs
-from formcast.streaming.versioned import VersionedTables
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -42,7 +42,7 @@ def test_training_stream_with_restart(spark, tmp_path):
     jobs.start_training_rows(spark, stream, job, empty).awaitTermination()
     state = VersionedTables(spark, f"{job}/state")
     assert state.last() == (3, "batch:3")
-    assert_same_rows(state.latest("training"), training.BUILD_TRAINING_TABLE_SQL, folder)
+    assert_same_rows(state.latest("training").drop("date"), training.BUILD_TRAINING_TABLE_SQL, folder)
 
 
 def test_weekly_stream(spark, tmp_path):
@@ -78,6 +78,6 @@ def test_resume_after_a_stop(spark, tmp_path):
     folder = data_dir("sf0.01")
     job = str(tmp_path / "resume")
     resume.run(spark, folder, job, max_extracts=2)
-    assert resume.last_commit(spark, job)[0] == 2
+    assert VersionedTables(spark, job).last()[0] == 2
     final = resume.run(spark, folder, job)
     assert_same_rows(final, resume.TRAINING_TABLE_RESUME_SQL, folder)

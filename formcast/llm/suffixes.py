@@ -208,12 +208,12 @@ def without_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "
     again = stored(all_rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
                    "repeated-anchors")
     held = stored(all_rows.join(again, "anchor"), "repeated-stretches")
-    kinds = stored(held.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n")), "stretch-kinds")
+    kinds = stored(held.groupBy("anchor", "digest").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("ref", "doc_id", "start", "stop")).alias("at")), "stretch-kinds")
     mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-anchors")
 
     # One document stands for all that have the same stretch.
-    chosen = (held.join(mixed, "anchor").groupBy("anchor", "digest", "kinds")
-              .agg(F.min(F.struct("ref", "doc_id", "start", "stop")).alias("at")).select("anchor", "digest", "kinds", "at.*"))
+    chosen = kinds.join(mixed, "anchor").select("anchor", "digest", "kinds", "at.*")
     wanted = (chosen.groupBy(F.col("ref").alias("own"), F.col("doc_id").alias("of"))
               .agg(F.collect_list(F.struct("anchor", "digest", "kinds", "start", "stop")).alias("w")))
     same = (F.col("ref") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("of"))

@@ -5,6 +5,10 @@ changes the form of its team (under the old and the new name) and nothing else.
 ``revise`` recomputes form for those teams only, re-pairs only the games whose
 form changed, and keeps every other stored row as it was.
 
+Of the log a state keeps the team rows with the columns that form is built on, since
+nothing else can change it.  Whole rows are read only from the earliest date that a
+delivery reaches; finding that date takes keys alone.
+
 A revised state also names in ``touched``, per table, rows with the dates of all
 rows that were added or removed, so that a store need not write the others again.
 """
@@ -22,9 +26,15 @@ from formcast.operators.pairing import training_rows
 from formcast.sources.extracts import IDENTITY
 
 
+#: What a state keeps of a team row.
+LOG_COLUMNS = (*IDENTITY, "position", "side", "teamname", "date", spec.LABEL, *spec.METRICS)
+#: What places a row in time, and with which team.
+PLACE = (*IDENTITY, "position", "teamname", "date")
+
+
 @dataclass
 class TrainingState:
-    log: DataFrame        # the current log, one row per identity
+    log: DataFrame        # the team rows of the current log, one per identity
     games: DataFrame      # complete team games numbered per team (seq)
     form: DataFrame       # team-level pre-game form of those games
     training: DataFrame   # the training table of the current log, with each game's date
@@ -33,33 +43,47 @@ class TrainingState:
     TABLES = ("log", "games", "form", "training")
 
 
+def team_log(log_df: DataFrame) -> DataFrame:
+    """The team rows of a log, one per identity."""
+    return form_ops.team_rows(log_df).select(*LOG_COLUMNS).dropDuplicates(list(IDENTITY))
+
+
 def initial_state(log_df: DataFrame) -> TrainingState:
-    log = log_df.dropDuplicates(list(IDENTITY))
+    log = team_log(log_df)
     games = form_ops.training_games(log).drop("games").checkpoint(eager=True)
     form = form_ops.pregame_from_games(games).checkpoint(eager=True)
     return TrainingState(log, games, form, training_rows(form, keep=["date"]))
 
 
 def apply_changes(log: DataFrame, changed: DataFrame) -> DataFrame:
-    """The log with changed identities replaced by their delivered rows."""
-    return log.join(changed.select(*IDENTITY), list(IDENTITY), "left_anti").unionByName(changed)
+    """The team rows with changed identities replaced by their delivered rows."""
+    return log.join(changed.select(*IDENTITY), list(IDENTITY), "left_anti").unionByName(form_ops.team_rows(changed))
 
 
-def changed_rows(log: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Delivered rows that are new or differ in any column from the stored row.
+def from_first(rows: DataFrame, dated: DataFrame) -> DataFrame:
+    """The rows from the earliest date in ``dated`` on; all rows if a date is missing there."""
+    first = dated.agg(F.min(F.struct("date"))).first()[0]
+    return rows if first is None or first["date"] is None else rows.where(F.col("date") >= first["date"])
 
-    The stored log is first cut to the delivered identities with a semi-join
-    (the delivery is the small side), so only the delta is shuffled.
+
+def changed_rows(log: DataFrame, delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Delivered rows that change the team rows: new ones, and those that differ in any column from the stored row.
+
+    ``stored`` has the places of the log's rows that were delivered again. Of a row that is no team row any more only
+    the identity and position are filled.
     """
     cols = log.columns
-    incoming = delivered.select(*cols).dropDuplicates(list(IDENTITY))
-    matched = log.join(incoming.select(*IDENTITY), list(IDENTITY), "left_semi")
-    stored = matched.select(*IDENTITY, F.struct(*[F.col(c) for c in cols]).alias("_old"))
-    joined = incoming.join(stored, list(IDENTITY), "left")
+    team = F.col("position").eqNullSafe("team")
+    incoming = delivered.where(team).select(*cols).dropDuplicates(list(IDENTITY))
+    matched = from_first(log, stored).join(incoming.select(*IDENTITY), list(IDENTITY), "left_semi")
+    old = matched.select(*IDENTITY, F.struct(*[F.col(c) for c in cols]).alias("_old"))
+    joined = incoming.join(old, list(IDENTITY), "left")
     same = F.lit(True)
     for c in cols:
         same = same & F.col(c).eqNullSafe(F.col(f"_old.{c}"))
-    return joined.where(F.col("_old").isNull() | ~same).select(*cols)
+    left = delivered.where(~team).select(*IDENTITY, "position").distinct() \
+        .join(stored.select(*IDENTITY), list(IDENTITY), "left_semi")
+    return joined.where(F.col("_old").isNull() | ~same).select(*cols).unionByName(left, allowMissingColumns=True)
 
 
 def _game_key(prefix: str = "") -> "F.Column":
@@ -68,10 +92,17 @@ def _game_key(prefix: str = "") -> "F.Column":
                     F.col(f"{prefix}participantid").cast("int").alias("participantid"))
 
 
-def versions_of(log: DataFrame, changed: DataFrame) -> DataFrame:
-    """Old and new versions of changed rows: what places them in time."""
-    old = log.join(changed.select(*IDENTITY), list(IDENTITY), "left_semi")
-    return old.unionByName(changed).select(*IDENTITY, "position", "teamname", "date")
+def changes(log: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Changed rows, the places of their old and new versions, and the change point of each affected team.
+
+    The delta is small; materializing it once keeps later steps from recomputing it
+    (checkpoint files go to the shared checkpoint folder).
+    """
+    stored = log.select(*PLACE).join(delivered.select(*IDENTITY), list(IDENTITY), "left_semi").checkpoint(eager=True)
+    changed = changed_rows(log, delivered, stored).checkpoint(eager=True)
+    versions = stored.join(changed.select(*IDENTITY), list(IDENTITY), "left_semi") \
+        .unionByName(form_ops.team_rows(changed).select(*PLACE)).checkpoint(eager=True)
+    return changed, versions, change_points(versions).checkpoint(eager=True)
 
 
 def change_points(versions: DataFrame) -> DataFrame:
@@ -89,11 +120,7 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
     as context.  Work is proportional to the tails, not to team histories.
     Returns the new state and the affected team names.
     """
-    # The delta is small; materializing it once keeps the writes below from
-    # recomputing it (checkpoint files go to the shared checkpoint folder).
-    changed = changed_rows(state.log, delivered).checkpoint(eager=True)
-    versions = versions_of(state.log, changed).checkpoint(eager=True)
-    points = change_points(versions).checkpoint(eager=True)
+    changed, versions, points = changes(state.log, delivered)
     log = apply_changes(state.log, changed)
 
     kept_games, context, tail, moved = _tail_update(
@@ -110,16 +137,17 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
 
     affected_games = form_point.where(stale_form).select("gameid") \
         .unionByName(tail_form.select("gameid")).distinct().checkpoint(eager=True)
-    repaired = training_rows(form.join(affected_games, "gameid", "left_semi"), keep=["date"])
+    paired = state.form.join(affected_games, "gameid", "left_semi").select("date") \
+        .union(tail_form.select("date")).distinct().checkpoint(eager=True)
+    repaired = training_rows(from_first(form, paired).join(affected_games, "gameid", "left_semi"), keep=["date"])
     training = state.training.join(affected_games, "gameid", "left_anti").unionByName(repaired)
-    paired = state.form.join(affected_games, "gameid", "left_semi").select("date").union(tail_form.select("date"))
     touched = {"log": versions, "games": moved, "form": paired, "training": paired}
     return TrainingState(log, games, form, training, touched), points.select("teamname")
 
 
 @dataclass
 class WeeklyState:
-    log: DataFrame        # the current log, one row per identity
+    log: DataFrame        # the team rows of the current log, one per identity
     games: DataFrame      # team games numbered for current form
     cform: DataFrame      # current form of those games
     weekly: DataFrame     # each team's form as of its last game of each week
@@ -129,7 +157,7 @@ class WeeklyState:
 
 
 def initial_weekly(log_df: DataFrame) -> WeeklyState:
-    log = log_df.dropDuplicates(list(IDENTITY))
+    log = team_log(log_df)
     games = form_ops.current_games(log).checkpoint(eager=True)
     cform = form_ops.current_from_games(games).checkpoint(eager=True)
     return WeeklyState(log, games, cform, form_ops.weekly_form(cform))
@@ -152,8 +180,9 @@ def _tail_update(stored_games: DataFrame, points: DataFrame, log: DataFrame, num
     base = before.groupBy("teamname").agg(F.max("seq").alias("_base"))
     context = before.join(base, "teamname").where(F.col("seq") > F.col("_base") - reach) \
         .drop("_point", "_base")
-    team_log = log.join(points, "teamname", "inner").where(_game_key() >= F.col("_point"))
-    tail = number(team_log.drop("_point")).join(base, "teamname", "left") \
+    later = from_first(log, points.select("_point.date")).join(points, "teamname", "inner") \
+        .where(_game_key() >= F.col("_point"))
+    tail = number(later.drop("_point")).join(base, "teamname", "left") \
         .withColumn("seq", F.col("seq") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
     tail = tail.checkpoint(eager=True)
     return kept, context, tail, with_point.where(stale).select("date").union(tail.select("date"))
@@ -161,9 +190,7 @@ def _tail_update(stored_games: DataFrame, points: DataFrame, log: DataFrame, num
 
 def revise_weekly(state: WeeklyState, delivered: DataFrame) -> tuple[WeeklyState, DataFrame]:
     """Apply delivered rows; recompute current form from each change point and the weeks it touches."""
-    changed = changed_rows(state.log, delivered).checkpoint(eager=True)
-    versions = versions_of(state.log, changed).checkpoint(eager=True)
-    points = change_points(versions).checkpoint(eager=True)
+    changed, versions, points = changes(state.log, delivered)
     log = apply_changes(state.log, changed)
     kept, context, tail, moved = _tail_update(state.games, points, log, form_ops.current_games,
                                               -spec.CURRENT_FRAME[0])

@@ -3,7 +3,7 @@
 State lives in a job folder under the shared storage folder, as versioned tables
 (log, games, form, training) whose commits are tagged with the extract's date.
 
-Commit 0 is the match log itself.  Each extract is applied in date order: its
+Commit 0 is the state of the match log itself.  Each extract is applied in date order: its
 rows replace stored rows of the same identity, form is recomputed for affected
 teams only, affected games are re-paired, the months that changed are written and
 only then committed.  A restart reads the last commit and resumes with the
@@ -48,7 +48,7 @@ def training_table_resume(spark: SparkSession, folder: str) -> DataFrame:
     A later call goes on where the last one ended. If the match log itself is written anew, work starts over.
     """
     job = files_key(spark, match_log_path(spark, folder))
-    return run(spark, folder, workspace(spark, "kept", "training_table_resume", "by_month", job))
+    return run(spark, folder, workspace(spark, "kept", "training_table_resume", "team_rows", job))
 
 
 # Reference SQL (DuckDB): the training table of the fully merged log.

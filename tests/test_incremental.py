@@ -87,3 +87,19 @@ def test_weekly_corrections_match_a_rebuild(spark):
     rebuilt = initial_weekly(make_log(spark, list(merged.values())))
     assert _rows(revised.weekly, "teamname") == _rows(rebuilt.weekly, "teamname")
     assert _rows(revised.cform, "gameid") == _rows(rebuilt.cform, "gameid")
+
+
+def test_only_team_rows_are_kept(spark):
+    rows = _season(["A", "B"], 30)
+    players = [dict(r, participantid=r["participantid"] // 100, position="top") for r in rows]
+    state = initial_state(make_log(spark, rows + players + rows[:3]))
+    assert state.log.count() == len(rows) and "league" not in state.log.columns
+
+    # A player row changes nothing; a team row that is delivered as a player's leaves the state.
+    same, none = revise(state, make_log(spark, [dict(players[5], inhibitors=50.0)]))
+    assert none.count() == 0 and same.log.count() == len(rows)
+    revised, affected = revise(state, make_log(spark, [dict(rows[8], position="top")]))
+    rebuilt = initial_state(make_log(spark, rows[:8] + rows[9:]))
+    assert {r.teamname for r in affected.collect()} == {rows[8]["teamname"]}
+    for name in ("log", "games", "form", "training"):
+        assert _rows(getattr(revised, name), "gameid") == _rows(getattr(rebuilt, name), "gameid")

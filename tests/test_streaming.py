@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formcast.plans import resume, scores, training, weekly
 from formcast.sources.versions import VersionedTables
 from formcast.streaming import jobs
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, make_log, team_series
 
 
 def _split_files(spark, folder, table, target, buckets, key="gameid"):
@@ -81,3 +81,17 @@ def test_resume_after_a_stop(spark, tmp_path):
     assert VersionedTables(spark, job).last()[0] == 2
     final = resume.run(spark, folder, job)
     assert_same_rows(final, resume.TRAINING_TABLE_RESUME_SQL, folder)
+
+
+def _log_kept_by(spark, start, folder):
+    """The log that a stream keeps of twelve made-up team rows and as many player rows."""
+    games = team_series("A", range(12))
+    log = make_log(spark, games + [dict(g, participantid=1, position="top") for g in games])
+    log.write.parquet(f"{folder}/src")
+    stream = jobs.table_stream(spark, f"{folder}/src", log.schema)
+    start(spark, stream, f"{folder}/job", spark.createDataFrame([], log.schema)).awaitTermination()
+    return [r.position for r in VersionedTables(spark, f"{folder}/job/state").latest("log").collect()]
+
+
+def test_weekly_stream_keeps_only_team_rows(spark, tmp_path):
+    assert _log_kept_by(spark, jobs.start_weekly_form, tmp_path) == ["team"] * 12

@@ -95,3 +95,7 @@ def _log_kept_by(spark, start, folder):
 
 def test_weekly_stream_keeps_only_team_rows(spark, tmp_path):
     assert _log_kept_by(spark, jobs.start_weekly_form, tmp_path) == ["team"] * 12
+
+
+def test_training_stream_keeps_only_team_rows(spark, tmp_path):
+    assert _log_kept_by(spark, jobs.start_training_rows, tmp_path) == ["team"] * 12

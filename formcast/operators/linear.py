@@ -2,9 +2,9 @@
 
 The model is p = sigmoid(w . x + b) over standardized features, fitted by
 lowering mean cross-entropy plus an L2 penalty on w with full-batch Adam
-updates.  Each step runs a single aggregate over the training and holdout rows
-that returns the gradient and both losses of the current weights, so the loss
-curve costs nothing extra and training stops five steps after the last new
+updates.  Each step runs a single pass over the training and holdout rows, stored
+as matrices, that returns the gradient and both losses of the current weights, so
+the loss curve costs nothing extra and training stops five steps after the last new
 lowest holdout loss (keeping the weights of that last step).  Only the 49
 coefficients travel to the Spark driver.
 """
@@ -12,9 +12,11 @@ coefficients travel to the Spark driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,26 +70,39 @@ def _margin_sql(model: LinearModel) -> str:
     return " + ".join(terms)
 
 
-def _step_aggregate(table: DataFrame, model: LinearModel, label: str, split: str) -> dict:
-    """Gradient sums and both loss sums of the current weights, in one aggregate.
+def _blocks(table: DataFrame, features: Sequence[str], label: str, split: str) -> DataFrame:
+    """The rows as matrices of some thousand rows each: features, label, and 1 for a training row."""
+    columns = [*[F.col(f).cast("double") for f in features], F.col(label).cast("double"),
+               (F.col(split) == "train").cast("double")]
 
-    The expressions are written as SQL text, so building a step costs one parse
-    instead of hundreds of column objects.
-    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary())], ["block"])
+
+    return table.select(*[c.alias(f"c{i}") for i, c in enumerate(columns)]).mapInArrow(pack, "block binary")
+
+
+def _step_sums(blocks: DataFrame, model: LinearModel) -> np.ndarray:
+    """Training rows, holdout rows, both loss sums and the gradient sums (weights, then intercept) of a model."""
+    weights, intercept, k = np.array(model.weights), model.intercept, len(model.weights)
     eps = spec.PROBABILITY_CLIP
-    scored = table.selectExpr(
-        f"`{split}` = 'train' AS _t", f"CAST(`{label}` AS DOUBLE) AS _y",
-        *[f"`{f}`" for f in model.features],
-        f"1.0 / (1.0 + exp(-({_margin_sql(model)}))) AS _p")
-    loss = (f"-(_y * ln(least(greatest(_p, {eps!r}), {1 - eps!r})) + "
-            f"(1.0 - _y) * ln(1.0 - least(greatest(_p, {eps!r}), {1 - eps!r})))")
-    aggs = ["count_if(_t) AS n_train", "count_if(NOT _t) AS n_val",
-            f"sum(CASE WHEN _t THEN {loss} END) AS train_loss",
-            f"sum(CASE WHEN NOT _t THEN {loss} END) AS val_loss",
-            "sum(CASE WHEN _t THEN _p - _y END) AS g_b"]
-    aggs += [f"sum(CASE WHEN _t THEN (_p - _y) * `{f}` END) AS g{i}"
-             for i, f in enumerate(model.features)]
-    return scored.selectExpr(*aggs).first().asDict()
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(k + 5)
+        for block in (block for batch in batches for block in batch.column("block")):
+            rows = np.frombuffer(block.as_buffer()).reshape(-1, k + 2)
+            x, y, train = rows[:, :k], rows[:, k], rows[:, k + 1] == 1
+            with np.errstate(over="ignore"):
+                p = 1.0 / (1.0 + np.exp(-(x @ weights + intercept)))
+            held = np.clip(p, eps, 1 - eps)
+            loss = -(y * np.log(held) + (1.0 - y) * np.log(1.0 - held))
+            error = np.where(train, p - y, 0.0)
+            total += [train.sum(), (~train).sum(), loss[train].sum(), loss[~train].sum(), *(error @ x), error.sum()]
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+    # One short row per task.
+    return np.sum([row["sums"] for row in blocks.mapInArrow(sums, "sums array<double>").collect()], axis=0)
 
 
 def fit_logistic(table: DataFrame, features: Sequence[str] = spec.FEATURES,
@@ -96,10 +111,10 @@ def fit_logistic(table: DataFrame, features: Sequence[str] = spec.FEATURES,
                  l2: float = 1e-2) -> LinearModel:
     """Fit on rows with split 'train'; 'holdout' rows drive early stopping.
 
-    ``table`` should be materialized (checkpointed) by the caller: every step
-    reads it once.
+    Every step reads all rows once, from matrices that are stored at the start.
     """
     features = list(features)
+    blocks = _blocks(table, features, label, split).checkpoint(eager=True)
     k = len(features)
     model = LinearModel(features, [0.0] * k, 0.0)
     beta1, beta2, eps = 0.9, 0.999, 1e-8
@@ -107,20 +122,19 @@ def fit_logistic(table: DataFrame, features: Sequence[str] = spec.FEATURES,
     v = [0.0] * (k + 1)
     best, best_step = math.inf, 0
     for step in range(0, max_steps + 1):
-        stats = _step_aggregate(table, model, label, split)
-        n_train, n_val = stats["n_train"], stats["n_val"]
+        n_train, n_val, train_sum, val_sum, *gradient = _step_sums(blocks, model).tolist()
         if n_train == 0:
             raise ValueError("no training rows")
         if step >= 1:
-            train_loss = stats["train_loss"] / n_train
-            val_loss = stats["val_loss"] / n_val if n_val else train_loss
+            train_loss = train_sum / n_train
+            val_loss = val_sum / n_val if n_val else train_loss
             model.history.append((step, train_loss, val_loss))
             if val_loss < best:
                 best, best_step = val_loss, step
             if step - best_step == patience or step == max_steps:
                 break
-        grads = [stats[f"g{i}"] / n_train + 2.0 * l2 * model.weights[i] for i in range(k)]
-        grads.append(stats["g_b"] / n_train)
+        grads = [g / n_train + 2.0 * l2 * w for g, w in zip(gradient, model.weights)]
+        grads.append(gradient[k] / n_train)
         t = step + 1
         params = model.weights + [model.intercept]
         for i, g in enumerate(grads):

@@ -15,6 +15,7 @@ jobs load the committed version and fit one only when none exists yet.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,6 +36,8 @@ from formcast.sources.match_log import read_match_log
 
 # Bumped whenever stored artifacts change meaning, so older stores are never read.
 STORE_FORMAT = "3"
+#: Fewer rows than these are not worth a task of their own when a model is fitted.
+ROWS_OF_A_TASK = 10_000
 
 
 def store_home(spark: SparkSession, folder: str) -> str:
@@ -73,6 +76,15 @@ def _committed(spark: SparkSession, folder: str, kind: str) -> str | None:
     return read_marker(spark, f"{store_home(spark, folder)}/{kind}/LATEST")
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """The same rows, dealt out evenly over all cores, however few or uneven the files are that they come from.
+
+    Tables with too few rows for a second task stay as they are.
+    """
+    tasks = min(2 * table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_OF_A_TASK))
+    return table.repartition(tasks, "gameid").sortWithinPartitions("gameid") if tasks > 1 else table
+
+
 def fit_scaler_on(table: DataFrame, features: Sequence[str] = spec.FEATURES) -> std_ops.StandardizerModel:
     """The standardizer of a split table's training rows."""
     return std_ops.Standardizer(features).fit(table.where(F.col("split") == "train"))
@@ -80,9 +92,9 @@ def fit_scaler_on(table: DataFrame, features: Sequence[str] = spec.FEATURES) ->
 
 def fit_linear_on(table: DataFrame, features: Sequence[str] = spec.FEATURES, **fit_args) -> FittedLinear:
     """The logistic model of a split training table, not saved."""
+    table = spread(table)
     scaler = fit_scaler_on(table, features)
-    scaled = scaler.transform(table).checkpoint(eager=True)
-    return FittedLinear(linear_ops.fit_logistic(scaled, features, **fit_args), scaler)
+    return FittedLinear(linear_ops.fit_logistic(scaler.transform(table), features, **fit_args), scaler)
 
 
 def save_linear_to(spark: SparkSession, fitted: FittedLinear, path: str) -> None:
@@ -115,6 +127,7 @@ def saved_linear(spark: SparkSession, folder: str) -> FittedLinear:
 
 def fit_forest_on(table: DataFrame, features: Sequence[str] = spec.FEATURES, **fit_args) -> FittedForest:
     """The forest of a split training table, not saved."""
+    table = spread(table)
     return FittedForest(forest_ops.fit_forest(table.where(F.col("split") == "train"), fit_scaler_on(table, features),
                                               features=features, **fit_args))
 

@@ -148,7 +148,7 @@ def linear_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted class and class probabilities of every game under the saved forest."""
     fitted = store.saved_forest(spark, folder)
-    scored = store.forest_scores(fitted, store.split_training_table(spark, folder), SCORE_KEYS)
+    scored = store.forest_scores(fitted, store.spread(store.split_training_table(spark, folder)), SCORE_KEYS)
     return scored.select(*SCORE_KEYS, "p_red", "p_blue",
                          (F.col("p_blue") > F.col("p_red")).cast("int").alias("prediction"))
 

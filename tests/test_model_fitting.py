@@ -1,9 +1,18 @@
-"""Each step of the logistic model sums over all rows."""
+"""Models are fitted by all cores, and each step of the logistic one sums over all rows."""
 
 import math
 
 import pytest
+from pyspark.sql import functions as F
+
 from formcast.operators.linear import fit_logistic
+from formcast.plans.model_store import ROWS_OF_A_TASK, spread
+
+
+def test_rows_of_one_file_are_spread_over_tasks(spark):
+    one = spark.range(2 * ROWS_OF_A_TASK, numPartitions=1).select(F.concat(F.lit("g"), "id").alias("gameid"))
+    sizes = [r["count"] for r in spread(one).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 2 and sum(sizes) == 2 * ROWS_OF_A_TASK
 
 
 def test_losses_of_the_first_step(spark):

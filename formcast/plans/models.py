@@ -198,7 +198,8 @@ def tune_forest_size(spark: SparkSession, folder: str, sizes=spec.FOREST_SIZES,
     """Five-fold cross-validated accuracy of forests of each size, and the best size."""
     table = store.split_training_table(spark, folder)
     train = store.fit_scaler_on(table).transform(table.where("split = 'train'"))
-    train = with_folds(train, k=folds).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double")).checkpoint(eager=True)
+    train = with_folds(train, k=folds).withColumn(spec.LABEL, F.col(spec.LABEL).cast("double"))
+    train = store.spread(train).checkpoint(eager=True)
 
     def accuracy(run: tuple[int, int]) -> float:
         size, fold = run

@@ -15,20 +15,25 @@ from formcast import spec
 from formcast.operators.standardizer import StandardizerModel
 
 DEFAULT_DEPTH = 5
+#: Memory for the counts of the nodes that are split in one pass. With many rows, counts that fit a core's cache save
+#: far more time than the added passes cost, as each pass reads only the trees it splits.
+CACHED_COUNTS_MB = 1
 
 
 def forest_stages(features: Sequence[str] = spec.FEATURES, num_trees: int = spec.FOREST_TREES,
                     seed: int = spec.FOREST_SEED, max_depth: int = DEFAULT_DEPTH,
-                    label: str = spec.LABEL) -> list:
+                    label: str = spec.LABEL, many_rows: bool = False) -> list:
     """Stages that assemble the (already standardized) features and grow the forest.
 
-    Each split considers about the square root of the feature count.
+    Each split considers about the square root of the feature count. ``many_rows`` splits few nodes at a time.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=num_trees,
                                     featureSubsetStrategy="sqrt", maxDepth=max_depth, seed=seed,
                                     probabilityCol="probability", rawPredictionCol="raw",
                                     predictionCol="forest_prediction")
+    if many_rows:
+        forest.setMaxMemoryInMB(CACHED_COUNTS_MB)
     return [assembler, forest]
 
 

@@ -76,12 +76,17 @@ def _committed(spark: SparkSession, folder: str, kind: str) -> str | None:
     return read_marker(spark, f"{store_home(spark, folder)}/{kind}/LATEST")
 
 
-def spread(table: DataFrame) -> DataFrame:
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks the rows of a table are worth when a model is fitted, up to two for each core."""
+    return min(2 * table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_OF_A_TASK))
+
+
+def spread(table: DataFrame, tasks: int | None = None) -> DataFrame:
     """The same rows, dealt out evenly over all cores, however few or uneven the files are that they come from.
 
     Tables with too few rows for a second task stay as they are.
     """
-    tasks = min(2 * table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_OF_A_TASK))
+    tasks = tasks_for(table) if tasks is None else tasks
     return table.repartition(tasks, "gameid").sortWithinPartitions("gameid") if tasks > 1 else table
 
 
@@ -126,10 +131,14 @@ def saved_linear(spark: SparkSession, folder: str) -> FittedLinear:
 
 
 def fit_forest_on(table: DataFrame, features: Sequence[str] = spec.FEATURES, **fit_args) -> FittedForest:
-    """The forest of a split training table, not saved."""
-    table = spread(table)
+    """The forest of a split training table, not saved.
+
+    The rows are dealt out and stored once, as growing a forest starts with several passes over them.
+    """
+    tasks = tasks_for(table)
+    table = spread(table, tasks).checkpoint(eager=True) if tasks > 1 else table
     return FittedForest(forest_ops.fit_forest(table.where(F.col("split") == "train"), fit_scaler_on(table, features),
-                                              features=features, **fit_args))
+                                              features=features, many_rows=tasks > 1, **fit_args))
 
 
 def save_forest_to(spark: SparkSession, fitted: FittedForest, path: str) -> None:

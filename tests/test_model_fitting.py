@@ -5,7 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from formcast.operators.forest import CACHED_COUNTS_MB
 from formcast.operators.linear import fit_logistic
+from formcast.plans import model_store
 from formcast.plans.model_store import ROWS_OF_A_TASK, spread
 
 
@@ -28,3 +30,12 @@ def test_losses_of_the_first_step(spark):
     assert step == 1
     assert train_loss == pytest.approx(sum(loss(x, y) for x, y, s in games if s == "train") / 3, abs=1e-8)
     assert val_loss == pytest.approx(loss(1.0, 0), abs=1e-8)
+
+
+def test_a_forest_of_many_rows_splits_few_nodes_at_a_time(spark, monkeypatch):
+    games = spark.range(40).selectExpr("concat('g', id) AS gameid", "cast(id % 2 AS int) AS result",
+                                       "cast(id AS double) AS x", "'train' AS split")
+    for rows_of_a_task, megabytes in ((10, CACHED_COUNTS_MB), (40, 256)):
+        monkeypatch.setattr(model_store, "ROWS_OF_A_TASK", rows_of_a_task)
+        forest = model_store.fit_forest_on(games, ["x"], num_trees=3).model.stages[-1]
+        assert forest.getNumTrees == 3 and forest.getOrDefault("maxMemoryInMB") == megabytes

@@ -33,7 +33,7 @@ KEYS = ["blue", "red", "week_end"]
 
 def score_both(spark: SparkSession, folder: str, features: DataFrame, keys: list[str]) -> DataFrame:
     """keys plus each saved model's probabilities: seq_p, rf_p1 and rf_p0."""
-    return store.scores_of_both(store.saved_linear(spark, folder), store.saved_forest(spark, folder), features, keys)
+    return store.scores_of_both(*store.saved_models(spark, folder), features, keys)
 
 
 def percent_rows(scored: DataFrame, keys: list[str]) -> DataFrame:

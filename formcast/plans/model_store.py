@@ -123,10 +123,10 @@ def load_linear_from(spark: SparkSession, path: str) -> FittedLinear:
     return FittedLinear(linear_ops.load_linear(spark, path), scaler, path)
 
 
-def saved_linear(spark: SparkSession, folder: str) -> FittedLinear:
+def saved_linear(spark: SparkSession, folder: str, table: DataFrame | None = None) -> FittedLinear:
     path = _committed(spark, folder, "linear")
     if path is None:
-        return train_linear(spark, folder)
+        return train_linear(spark, folder, table)
     return load_linear_from(spark, path)
 
 
@@ -160,13 +160,20 @@ def load_forest_from(spark: SparkSession, path: str) -> FittedForest:
     return FittedForest(PipelineModel.read().session(spark).load(f"{path}/model"), path)
 
 
-def saved_forest(spark: SparkSession, folder: str) -> FittedForest:
+def saved_forest(spark: SparkSession, folder: str, table: DataFrame | None = None) -> FittedForest:
     path = _committed(spark, folder, "forest")
     if path is None:
-        return train_forest(spark, folder)
+        return train_forest(spark, folder, table)
     return load_forest_from(spark, path)
 
 
+def saved_models(spark: SparkSession, folder: str) -> tuple[FittedLinear, FittedForest]:
+    """Both committed models. If any is missing, the training table is built once for all that are fitted."""
+    missing = any(_committed(spark, folder, kind) is None for kind in ("linear", "forest"))
+    table = split_training_table(spark, folder) if missing else None
+    return saved_linear(spark, folder, table), saved_forest(spark, folder, table)
+
+
 def linear_scores(fitted: FittedLinear, table: DataFrame, keep: list[str]) -> DataFrame:
     """keep columns plus p_blue under the linear model."""
     return fitted.scaler.transform(table).select(*keep, fitted.model.probability().alias("p_blue"))

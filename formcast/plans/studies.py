@@ -88,7 +88,7 @@ def metric_importance(spark: SparkSession, folder: str) -> DataFrame:
     The games form a ring in hash order, and each takes the metric's four inputs from the next one. All scrambled
     copies are scored in one pass.
     """
-    linear, forest = store.saved_linear(spark, folder), store.saved_forest(spark, folder)
+    linear, forest = store.saved_models(spark, folder)
     holdout = store.split_training_table(spark, folder).where("split = 'holdout'").withColumn("h", hash_order(F.col("gameid")))
     ring = written(number_all(holdout, ["h", "gameid"], run_folder(spark, "ring"), "place"), "ring")
     n = ring.count()

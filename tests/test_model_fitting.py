@@ -32,6 +32,16 @@ def test_losses_of_the_first_step(spark):
     assert val_loss == pytest.approx(loss(1.0, 0), abs=1e-8)
 
 
+def test_missing_models_share_one_training_table(spark, monkeypatch):
+    built, fitted_on = [], []
+    monkeypatch.setattr(model_store, "_committed", lambda *_: None)
+    monkeypatch.setattr(model_store, "split_training_table", lambda *_: built.append("table") or built[-1])
+    for name in ("train_linear", "train_forest"):
+        monkeypatch.setattr(model_store, name, lambda spark, folder, table: fitted_on.append(table))
+    model_store.saved_models(spark, "folder")
+    assert built == ["table"] and fitted_on == ["table", "table"]
+
+
 def test_a_forest_of_many_rows_splits_few_nodes_at_a_time(spark, monkeypatch):
     games = spark.range(40).selectExpr("concat('g', id) AS gameid", "cast(id % 2 AS int) AS result",
                                        "cast(id AS double) AS x", "'train' AS split")

@@ -55,6 +55,12 @@ def initial_state(log_df: DataFrame) -> TrainingState:
     return TrainingState(log, games, form, training_rows(form, keep=["date"]))
 
 
+def first_log(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The team rows of a first delivery, stored so that all tables see the same ones, and the names of their teams."""
+    log = team_log(delivered).checkpoint(eager=True)
+    return log, log.select("teamname").where("teamname IS NOT NULL").distinct()
+
+
 def apply_changes(log: DataFrame, changed: DataFrame) -> DataFrame:
     """The team rows with changed identities replaced by their delivered rows."""
     return log.join(changed.select(*IDENTITY), list(IDENTITY), "left_anti").unionByName(form_ops.team_rows(changed))
@@ -157,7 +163,11 @@ class WeeklyState:
 
 
 def initial_weekly(log_df: DataFrame) -> WeeklyState:
-    log = team_log(log_df)
+    return weekly_state_of(team_log(log_df))
+
+
+def weekly_state_of(log: DataFrame) -> WeeklyState:
+    """The weekly state of the team rows of a log."""
     games = form_ops.current_games(log).checkpoint(eager=True)
     cform = form_ops.current_from_games(games).checkpoint(eager=True)
     return WeeklyState(log, games, cform, form_ops.weekly_form(cform))
@@ -189,7 +199,13 @@ def _tail_update(stored_games: DataFrame, points: DataFrame, log: DataFrame, num
 
 
 def revise_weekly(state: WeeklyState, delivered: DataFrame) -> tuple[WeeklyState, DataFrame]:
-    """Apply delivered rows; recompute current form from each change point and the weeks it touches."""
+    """Apply delivered rows; recompute current form from each change point and the weeks it touches.
+
+    The state of a first delivery is built at once.
+    """
+    if state.log.isEmpty():
+        log, teams = first_log(delivered)
+        return weekly_state_of(log), teams
     changed, versions, points = changes(state.log, delivered)
     log = apply_changes(state.log, changed)
     kept, context, tail, moved = _tail_update(state.games, points, log, form_ops.current_games,

@@ -103,3 +103,15 @@ def test_only_team_rows_are_kept(spark):
     assert {r.teamname for r in affected.collect()} == {rows[8]["teamname"]}
     for name in ("log", "games", "form", "training"):
         assert _rows(getattr(revised, name), "gameid") == _rows(getattr(rebuilt, name), "gameid")
+
+
+def test_a_first_delivery_is_built_at_once(spark):
+    """Equal to a build from the whole log, and without the dates of changes, which only a comparison needs."""
+    log = make_log(spark, _season(["A", "B", "C", "D"], 30))
+    nothing = log.limit(0)
+    for build, change, table in ((initial_weekly, revise_weekly, "weekly"),):
+        state, teams = change(build(nothing), log)
+        assert state.touched == {}
+        assert sorted(r.teamname for r in teams.collect()) == ["A", "B", "C", "D"]
+        built = getattr(build(log), table)
+        assert built.count() > 0 and _rows(getattr(state, table), built.columns[:2]) == _rows(built, built.columns[:2])

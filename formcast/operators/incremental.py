@@ -49,7 +49,11 @@ def team_log(log_df: DataFrame) -> DataFrame:
 
 
 def initial_state(log_df: DataFrame) -> TrainingState:
-    log = team_log(log_df)
+    return state_of(team_log(log_df))
+
+
+def state_of(log: DataFrame) -> TrainingState:
+    """The state of the team rows of a log."""
     games = form_ops.training_games(log).drop("games").checkpoint(eager=True)
     form = form_ops.pregame_from_games(games).checkpoint(eager=True)
     return TrainingState(log, games, form, training_rows(form, keep=["date"]))
@@ -124,8 +128,12 @@ def revise(state: TrainingState, delivered: DataFrame) -> tuple[TrainingState, D
     Only the tail from that game on is renumbered (continuing from the count of
     earlier games) and its form recomputed, with the nine games before the tail
     as context.  Work is proportional to the tails, not to team histories.
+    A first delivery has nothing to be compared with, so its state is built at once.
     Returns the new state and the affected team names.
     """
+    if state.log.isEmpty():
+        log, teams = first_log(delivered)
+        return state_of(log), teams
     changed, versions, points = changes(state.log, delivered)
     log = apply_changes(state.log, changed)
 

@@ -109,7 +109,7 @@ def test_a_first_delivery_is_built_at_once(spark):
     """Equal to a build from the whole log, and without the dates of changes, which only a comparison needs."""
     log = make_log(spark, _season(["A", "B", "C", "D"], 30))
     nothing = log.limit(0)
-    for build, change, table in ((initial_weekly, revise_weekly, "weekly"),):
+    for build, change, table in ((initial_state, revise, "training"), (initial_weekly, revise_weekly, "weekly")):
         state, teams = change(build(nothing), log)
         assert state.touched == {}
         assert sorted(r.teamname for r in teams.collect()) == ["A", "B", "C", "D"]

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -76,6 +77,14 @@ def _committed(spark: SparkSession, folder: str, kind: str) -> str | None:
     return read_marker(spark, f"{store_home(spark, folder)}/{kind}/LATEST")
 
 
+def _keep(spark: SparkSession, folder: str, kind: str, fitted, save):
+    """Save a fitted model as a new version and commit it."""
+    fitted.path = _new_version(spark, folder, kind)
+    save(spark, fitted, fitted.path)
+    _commit(spark, folder, kind, fitted.path)
+    return fitted
+
+
 def tasks_for(table: DataFrame) -> int:
     """How many tasks the rows of a table are worth when a model is fitted, up to two for each core."""
     return min(2 * table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_OF_A_TASK))
@@ -95,11 +104,44 @@ def fit_scaler_on(table: DataFrame, features: Sequence[str] = spec.FEATURES) ->
     return std_ops.Standardizer(features).fit(table.where(F.col("split") == "train"))
 
 
+@dataclass
+class FittingRows:
+    table: DataFrame                 # the split training table, dealt out over all cores
+    scaler: std_ops.StandardizerModel
+    many: bool                       # whether they are worth more than one task
+
+
+def fitting_rows(table: DataFrame, features: Sequence[str] = spec.FEATURES) -> FittingRows:
+    """What both models are fitted on. Many rows are dealt out and stored once, as every fit passes over them often."""
+    tasks = tasks_for(table)
+    table = spread(table, tasks).checkpoint(eager=True) if tasks > 1 else table
+    return FittingRows(table, fit_scaler_on(table, features), tasks > 1)
+
+
+def _linear_of(rows: FittingRows, features: Sequence[str], **fit_args) -> FittedLinear:
+    return FittedLinear(linear_ops.fit_logistic(rows.scaler.transform(rows.table), features, **fit_args), rows.scaler)
+
+
+def _forest_of(rows: FittingRows, features: Sequence[str], **fit_args) -> FittedForest:
+    return FittedForest(forest_ops.fit_forest(rows.table.where(F.col("split") == "train"), rows.scaler,
+                                              features=features, many_rows=rows.many, **fit_args))
+
+
 def fit_linear_on(table: DataFrame, features: Sequence[str] = spec.FEATURES, **fit_args) -> FittedLinear:
     """The logistic model of a split training table, not saved."""
-    table = spread(table)
-    scaler = fit_scaler_on(table, features)
-    return FittedLinear(linear_ops.fit_logistic(scaler.transform(table), features, **fit_args), scaler)
+    return _linear_of(fitting_rows(table, features), features, **fit_args)
+
+
+def fit_both_on(table: DataFrame, features: Sequence[str] = spec.FEATURES) -> tuple[FittedLinear, FittedForest]:
+    """Both models of a split training table, not saved.
+
+    They share the stored rows and the standardizer. Either fit is a row of short jobs, so both run at the same time
+    and one uses the cores that the other leaves idle between its jobs.
+    """
+    rows = fitting_rows(table, features)
+    with ThreadPoolExecutor(2) as pool:
+        linear, forest = (pool.submit(fit, rows, features) for fit in (_linear_of, _forest_of))
+    return linear.result(), forest.result()
 
 
 def save_linear_to(spark: SparkSession, fitted: FittedLinear, path: str) -> None:
@@ -112,10 +154,7 @@ def train_linear(spark: SparkSession, folder: str, table: DataFrame | None = Non
                  **fit_args) -> FittedLinear:
     """Fit the standardizer and the logistic model, save both and commit them as the current ones of their kind."""
     fitted = fit_linear_on(split_training_table(spark, folder) if table is None else table, **fit_args)
-    fitted.path = _new_version(spark, folder, kind)
-    save_linear_to(spark, fitted, fitted.path)
-    _commit(spark, folder, kind, fitted.path)
-    return fitted
+    return _keep(spark, folder, kind, fitted, save_linear_to)
 
 
 def load_linear_from(spark: SparkSession, path: str) -> FittedLinear:
@@ -131,14 +170,8 @@ def saved_linear(spark: SparkSession, folder: str, table: DataFrame | None = Non
 
 
 def fit_forest_on(table: DataFrame, features: Sequence[str] = spec.FEATURES, **fit_args) -> FittedForest:
-    """The forest of a split training table, not saved.
-
-    The rows are dealt out and stored once, as growing a forest starts with several passes over them.
-    """
-    tasks = tasks_for(table)
-    table = spread(table, tasks).checkpoint(eager=True) if tasks > 1 else table
-    return FittedForest(forest_ops.fit_forest(table.where(F.col("split") == "train"), fit_scaler_on(table, features),
-                                              features=features, many_rows=tasks > 1, **fit_args))
+    """The forest of a split training table, not saved."""
+    return _forest_of(fitting_rows(table, features), features, **fit_args)
 
 
 def save_forest_to(spark: SparkSession, fitted: FittedForest, path: str) -> None:
@@ -150,10 +183,14 @@ def train_forest(spark: SparkSession, folder: str, table: DataFrame | None = Non
                  **fit_args) -> FittedForest:
     """Fit the standardizer and the forest, save both and commit them as the current ones of their kind."""
     fitted = fit_forest_on(split_training_table(spark, folder) if table is None else table, **fit_args)
-    fitted.path = _new_version(spark, folder, kind)
-    save_forest_to(spark, fitted, fitted.path)
-    _commit(spark, folder, kind, fitted.path)
-    return fitted
+    return _keep(spark, folder, kind, fitted, save_forest_to)
+
+
+def train_both(spark: SparkSession, folder: str, table: DataFrame, kinds: tuple[str, str] = ("linear", "forest"),
+               features: Sequence[str] = spec.FEATURES) -> tuple[FittedLinear, FittedForest]:
+    """Fit both models together, save them and commit them as the current ones of their kinds."""
+    linear, forest = fit_both_on(table, features)
+    return _keep(spark, folder, kinds[0], linear, save_linear_to), _keep(spark, folder, kinds[1], forest, save_forest_to)
 
 
 def load_forest_from(spark: SparkSession, path: str) -> FittedForest:

@@ -31,7 +31,7 @@ def scored_by_new_models(table: DataFrame, games: DataFrame) -> DataFrame:
     """
     if table.where("split = 'train'").isEmpty():
         return games.select(*KEYS, *[F.lit(None).cast("double").alias(p) for p in ("seq_p", "rf_p1", "rf_p0")])
-    return store.scores_of_both(store.fit_linear_on(table), store.fit_forest_on(table), games, KEYS)
+    return store.scores_of_both(*store.fit_both_on(table), games, KEYS)
 
 
 def accuracy_report(scored: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def refresh_after_extracts(spark: SparkSession, folder: str) -> DataFrame:
     log_extract_upsert(spark, folder).write.parquet(table_path(current, "match_log"))
     read_table(spark, folder, "matchups").write.parquet(table_path(current, "matchups"))
     table = with_split(build_training_table(spark, current, table_path(current, "training_table")))
-    linear, forest = store.train_linear(spark, current, table), store.train_forest(spark, current, table)
+    linear, forest = store.train_both(spark, current, table)
     reports = matchup_report(spark, current, f"{current}/reports")
     scored = store.scores_of_both(linear, forest, table.where("split = 'holdout'"), KEYS)
 

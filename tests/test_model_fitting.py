@@ -49,3 +49,16 @@ def test_a_forest_of_many_rows_splits_few_nodes_at_a_time(spark, monkeypatch):
         monkeypatch.setattr(model_store, "ROWS_OF_A_TASK", rows_of_a_task)
         forest = model_store.fit_forest_on(games, ["x"], num_trees=3).model.stages[-1]
         assert forest.getNumTrees == 3 and forest.getOrDefault("maxMemoryInMB") == megabytes
+
+
+def test_models_fitted_together_equal_those_fitted_apart_and_share_their_rows(spark, monkeypatch):
+    games = spark.range(60).selectExpr("concat('g', id) AS gameid", "cast(id % 3 = 0 AS int) AS result",
+                                       "cast(id * 7 % 11 AS double) AS x", "if(id % 5 = 0, 'holdout', 'train') AS split")
+    monkeypatch.setattr(model_store, "ROWS_OF_A_TASK", 20)
+    apart = model_store.fit_linear_on(games, ["x"]), model_store.fit_forest_on(games, ["x"])
+    dealt = []
+    monkeypatch.setattr(model_store, "spread", lambda *args: dealt.append(args) or spread(*args))
+    together = model_store.fit_both_on(games, ["x"])
+    assert len(dealt) == 1 and together[0].scaler is together[1].model.stages[0]
+    scores = [sorted(model_store.scores_of_both(*models, games, ["gameid"]).collect()) for models in (apart, together)]
+    assert len(scores[0]) == 60 and scores[0] == scores[1]

@@ -21,7 +21,7 @@ from formcast.operators.split import with_split
 from formcast.plans import model_store as store
 from formcast.plans.teams import meetings
 from formcast.plans.training import partial_training_table, training_table
-from formcast.plans.weekly import matchup_features, requested_form, shared_weeks_of, weekly_form_of
+from formcast.plans.weekly import matchup_features, requested_form, requested_weeks, shared_weeks_of, weekly_form_of
 from formcast.session import kept_folder, run_folder
 from formcast.sources import extracts as ext
 from formcast.sources.match_log import read_match_log, read_match_log_csv
@@ -77,7 +77,7 @@ def csv_forecast(spark: SparkSession, earlier_log: str, log: str, pairs: DataFra
     features = pair_weekly_form(asked, form)
     if table.where("split = 'train'").isEmpty():
         return series_of(features.limit(0).select(*KEYS, *[F.lit(0.0).alias(p) for p in ("seq_p", "rf_p1", "rf_p0")]))
-    linear, forest = store.train_linear(spark, earlier_log, table), store.train_forest(spark, earlier_log, table)
+    linear, forest = store.train_both(spark, earlier_log, table)
     scored = written(store.scores_of_both(linear, forest, features, KEYS), "csv_scores")
     latest = scored.groupBy("blue", "red").agg(F.max("week_end").alias("week_end"))
     write_reports(report_text(percents_of(scored.join(latest, KEYS), KEYS)),
@@ -246,12 +246,10 @@ def partial_data_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """
     log_df, metrics = read_match_log(spark, folder), spec.PARTIAL_METRICS
     table = written(with_split(partial_training_table(log_df)), "partial_training")
-    inputs = {"features": spec.features_of(metrics)}
-    linear = store.train_linear(spark, folder, table, "partial_linear", **inputs)
-    forest = store.train_forest(spark, folder, table, "partial_forest", **inputs)
+    linear, forest = store.train_both(spark, folder, table, ("partial_linear", "partial_forest"), spec.features_of(metrics))
     pairs = distinct_matchups(read_table(spark, folder, "matchups"))
     features = pair_weekly_form(pairs, requested_form(log_df, pairs, metrics), metrics)
-    full = matchup_features(spark, folder).select(*KEYS, F.lit(True).alias("full_data"))
+    full = pair_weekly_form(pairs, requested_weeks(log_df, pairs), ()).withColumn("full_data", F.lit(True))
     return percents_of(store.scores_of_both(linear, forest, features, KEYS), KEYS).join(full, KEYS, "left") \
         .withColumn("full_data", F.coalesce("full_data", F.lit(False)))
 

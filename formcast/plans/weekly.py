@@ -81,6 +81,14 @@ def requested_form(log_df: DataFrame, pairs: DataFrame, metrics: Sequence[str] =
     return weekly_form_of(log_df.join(asked, "teamname", "left_semi"), metrics)
 
 
+def requested_weeks(log_df: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The teams and weeks of ``requested_form``, from the numbers of the games alone: no form is computed."""
+    asked = pairs.select(F.explode(F.array("blue", "red")).alias("teamname")).distinct()
+    games = form_ops.current_games(log_df.join(asked, "teamname", "left_semi"))
+    return games.where((F.col("seq") >= spec.CURRENT_MIN_ROWS) & F.col("week_end").isNotNull()) \
+        .select("teamname", "week_end").distinct()
+
+
 def matchup_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 48 model inputs for every requested matchup and every shared week."""
     pairs = distinct_matchups(read_table(spark, folder, "matchups"))

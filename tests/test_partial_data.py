@@ -34,3 +34,13 @@ def test_every_usual_forecast_has_one_from_partial_data(spark, sf01):
     assert {key for key, known in keys.items() if known} == full
     assert all(r.seq_blue_pct + r.seq_red_pct == 100 == r.rf_blue_pct + r.rf_red_pct for r in rows)
     assert usual == (model_store.saved_linear(spark, sf01).path, model_store.saved_forest(spark, sf01).path)
+
+
+def test_weeks_of_requested_teams_are_those_with_form(spark):
+    # Made-up games: one team with form in several weeks, one with a game too few, one that nobody asks for.
+    gaps = {3: {"earned_gpm": None}, 12: {"date": "unknown"}}
+    log = make_log(spark, team_series("A", range(22), extra=gaps) + team_series("B", range(8)) + team_series("C", range(12)))
+    pairs = spark.createDataFrame([("A", "B")], "blue string, red string")
+    form = weekly.requested_form(log, pairs).select("teamname", "week_end")
+    weeks = weekly.requested_weeks(log, pairs)
+    assert sorted(weeks.collect()) == sorted(form.collect()) and {r.teamname for r in weeks.collect()} == {"A"}
